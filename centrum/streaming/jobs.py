@@ -32,12 +32,22 @@ from centrum.sources.tables import DIMS, features_col, model_centroids, table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` (a file or folder of files) as a stream."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    """Read the table ``<data_dir>/<name>.parquet`` as a stream.
+
+    The table may be a folder of Parquet files, which is streamed as is, or
+    a single file, which is streamed from its folder with a file-name filter
+    (a file stream source needs a folder).
+    """
+    base = data_dir.rstrip("/")
+    path = f"{base}/{name}.parquet"
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
     return reader.parquet(path)
 
 
