@@ -38,13 +38,21 @@ def _norm(v):
     return v
 
 
+def _elem_key(x):
+    if x is None:
+        return (0, 0.0, "")
+    if isinstance(x, float):
+        return (1, round(x, 6), "")
+    return (2, 0.0, str(x))
+
+
 def _sort_key(row):
     out = []
     for v in row:
         if isinstance(v, float):
             out.append((1, round(v, 6)))
         elif isinstance(v, tuple):
-            out.append((2, tuple(round(x, 6) if isinstance(x, float) else str(x) for x in v)))
+            out.append((2, tuple(_elem_key(x) for x in v)))
         elif v is None:
             out.append((0, ""))
         else:
