@@ -67,7 +67,11 @@ def rejection_reason(features: Column, dim: int | None = None) -> Column:
     return reason.when(non_finite, F.lit("not_finite"))
 
 
-def _squared_terms_unrolled(features: Column, centre: Sequence[float]) -> Column:
+# A vector as an array column, or as one column per element.
+Coords = Column | Sequence[Column]
+
+
+def _squared_terms_unrolled(features: Coords, centre: Sequence[float]) -> Column:
     total = None
     for i, c in enumerate(centre):
         diff = features[i] - F.lit(float(c))
@@ -76,7 +80,7 @@ def _squared_terms_unrolled(features: Column, centre: Sequence[float]) -> Column
     return total if total is not None else F.lit(0.0)
 
 
-def distance_to(features: Column, centre: Sequence[float]) -> Column:
+def distance_to(features: Coords, centre: Sequence[float]) -> Column:
     """Euclidean distance from each row's vector to one fixed centre."""
     return F.sqrt(_squared_terms_unrolled(features, centre))
 
@@ -109,10 +113,14 @@ def centroid_literal(centroids: Centroids) -> Column:
     )
 
 
-def candidates(features: Column, centroids: Centroids) -> Column:
-    """``ARRAY<STRUCT<distance, cluster_id>>``: the distance to each centroid."""
+def candidates(features: Coords, centroids: Centroids) -> Column:
+    """``ARRAY<STRUCT<distance, cluster_id>>``: the distance to each centroid.
+
+    ``features`` is an array column or a list of per-element columns; the
+    latter gives smaller generated code for wide centroid sets.
+    """
     dims = sum(len(v) for _, v in centroids)
-    if dims <= UNROLL_LIMIT:
+    if dims <= UNROLL_LIMIT or not isinstance(features, Column):
         return F.array(
             *[
                 F.struct(
@@ -136,7 +144,7 @@ def candidates_of(features: Column, centroid_array: Column) -> Column:
     )
 
 
-def nearest(features: Column, centroids: Centroids) -> Column:
+def nearest(features: Coords, centroids: Centroids) -> Column:
     """``STRUCT<distance, cluster_id>`` of the nearest centroid.
 
     Structs compare field by field, so the minimum is the smallest distance
@@ -153,7 +161,7 @@ def nearest_of(features: Column, centroid_array: Column) -> Column:
     return F.array_min(candidates_of(features, centroid_array))
 
 
-def two_nearest(features: Column, centroids: Centroids) -> tuple[Column, Column]:
+def two_nearest(features: Coords, centroids: Centroids) -> tuple[Column, Column]:
     """The nearest and second-nearest ``STRUCT<distance, cluster_id>``."""
     ranked = F.array_sort(candidates(features, centroids))
     return ranked[0], ranked[1]

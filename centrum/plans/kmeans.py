@@ -11,8 +11,8 @@ the number of passes.
 The loop can run many independent fits at once:
 
 * ``group_col``: one fit per value of a column (e.g. one per dataset).  The
-  per-group centroid lists travel as one literal map keyed by the group,
-  or, past :data:`LITERAL_LIMIT` centroids, as a broadcast-joined table.
+  per-group centroids travel as a table of one row per group, joined to
+  the points by broadcast when it is small enough (its size is checked).
 * ``shared`` fits: several fits over the *same* points (a k sweep, several
   seeds).  Each point is measured against every active fit in one pass.
 
@@ -41,17 +41,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centrum.functions.vectors import (
-    centroid_literal,
     md5_rank_key,
     nearest,
-    nearest_of,
     python_distance,
 )
 
-# Above this many centroids (over all groups) the per-group centroid lists
-# are joined in as a table instead of being inlined as a literal map.
-LITERAL_LIMIT = 20_000
-# A joined centroid table is broadcast only below this estimated size.
+# A per-group centroid table is broadcast only below this estimated size.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 Group = Hashable
@@ -102,17 +97,35 @@ class KMeansResult:
         return sorted(self.centroids[SINGLE].items())
 
 
-def persist_points(points: DataFrame) -> DataFrame:
-    """Keep the point set across passes.
+def persist_points(points: DataFrame, dim: int | None = None) -> DataFrame:
+    """Keep the point set across passes, with each coordinate as its own column.
 
-    MEMORY_AND_DISK so a large set spills instead of being recomputed; a lost
-    block is rebuilt from its short lineage (scan plus one aggregation).
+    The ``_x0 .. _x{d-1}`` columns let every pass read plain doubles instead
+    of array elements, which keeps the per-pass distance code small enough
+    for whole-stage code generation.  ``dim`` defaults to the length of the
+    first vector (fit inputs are validated to one length).  MEMORY_AND_DISK
+    so a large set spills instead of being recomputed; a lost block is
+    rebuilt from its short lineage (scan plus one aggregation).
     """
-    p = points.persist(StorageLevel.MEMORY_AND_DISK)
+    if dim is None:
+        first = points.select(F.size("features").alias("n")).first()
+        dim = int(first.n) if first is not None else 0
+    wide = points.select(*points.columns, *[F.col("features")[i].alias(f"_x{i}") for i in range(dim)])
+    p = wide.persist(StorageLevel.MEMORY_AND_DISK)
     p.count()
     return p
 
 
+def coords(points: DataFrame):
+    """The per-coordinate columns of a persisted point set, else the array."""
+    xs = sorted((c for c in points.columns if c.startswith("_x") and c[2:].isdigit()), key=lambda c: int(c[2:]))
+    return [F.col(c) for c in xs] if xs else F.col("features")
+
+
+def public_columns(points: DataFrame) -> list[str]:
+    return [c for c in points.columns if not (c.startswith("_x") and c[2:].isdigit())]
+
+
 def sample_seeds(
     points: DataFrame,
     k: int,
@@ -173,33 +186,48 @@ def seeds_for_fits(
     return {f: sample_seeds(points, k, seed, id_col)[SINGLE] for f, (k, seed) in fits.items()}
 
 
-def _group_map_literal(centroids: dict[Group, CentroidMap]) -> Column:
-    args = []
+def _wide_centroid_table(
+    spark: SparkSession, key: str, key_type: T.DataType, centroids: dict[Group, CentroidMap], slots: int, dim: int
+) -> DataFrame:
+    """One row per group: slot j holds the group's j-th centroid by cluster_id.
+
+    Columns are ``key``, ``_id{j}`` (null for an unused slot) and
+    ``_c{j}_{i}``.  Fixed-width columns keep the distance code small and
+    inside whole-stage code generation, whatever the number of groups.
+    """
+    fields = [T.StructField(key, key_type)]
+    for j in range(slots):
+        fields.append(T.StructField(f"_id{j}", T.IntegerType()))
+        fields += [T.StructField(f"_c{j}_{i}", T.DoubleType()) for i in range(dim)]
+    rows = []
     for g, cs in centroids.items():
-        args.append(F.lit(g))
-        args.append(centroid_literal(sorted(cs.items())))
-    return F.create_map(*args)
-
-
-def _centroid_table(spark: SparkSession, group_col: str, centroids: dict[Group, CentroidMap]) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField(group_col, T.StringType()),
-            T.StructField(
-                "_cs",
-                T.ArrayType(
-                    T.StructType(
-                        [
-                            T.StructField("cluster_id", T.IntegerType()),
-                            T.StructField("centroid", T.ArrayType(T.DoubleType())),
-                        ]
-                    )
-                ),
-            ),
-        ]
-    )
-    data = [(str(g), [(cid, v) for cid, v in sorted(cs.items())]) for g, cs in centroids.items()]
-    return spark.createDataFrame(data, schema)
+        row: list = [g]
+        items = sorted(cs.items())
+        for j in range(slots):
+            if j < len(items):
+                cid, v = items[j]
+                row += [int(cid), *[float(x) for x in v]]
+            else:
+                row += [None] * (dim + 1)
+        rows.append(tuple(row))
+    return spark.createDataFrame(rows, T.StructType(fields))
+
+
+def _wide_nearest(features, slots: int, dim: int) -> Column:
+    """Nearest of the slot columns; unused slots are null and skipped by array_min."""
+    cands = []
+    for j in range(slots):
+        total = None
+        for i in range(dim):
+            diff = features[i] - F.col(f"_c{j}_{i}")
+            total = diff * diff if total is None else total + diff * diff
+        cands.append(
+            F.when(
+                F.col(f"_id{j}").isNotNull(),
+                F.struct(F.sqrt(total).alias("distance"), F.col(f"_id{j}").alias("cluster_id")),
+            )
+        )
+    return F.array_min(F.array(*cands))
 
 
 def assign(
@@ -210,44 +238,39 @@ def assign(
 ) -> DataFrame:
     """Add ``cluster_id`` and ``distance`` of the nearest centroid to each point.
 
-    With ``group_col`` each point is measured against its own group's
-    centroids and points of groups without centroids are dropped.  With
-    ``shared`` every point is measured against every group's centroids and a
-    ``_fit`` column names the group.
+    Single fit: the centroids are literals in the projection.  With
+    ``group_col`` each point is measured against its own group's centroids
+    (points of groups without centroids are dropped); with ``shared`` every
+    point is measured against every group's centroids and a ``_fit`` column
+    names the group.  Both join a table of one row per group, broadcast when
+    its size (groups x k x d doubles) is below :data:`BROADCAST_BYTES`, so
+    the points themselves are not shuffled.
     """
-    if shared:
-        per_fit = F.array(
-            *[
-                F.struct(
-                    F.lit(g).alias("_fit"),
-                    nearest(F.col("features"), sorted(cs.items())).alias("_a"),
-                )
-                for g, cs in centroids.items()
-            ]
-        )
-        cols = [c for c in points.columns]
-        out = points.select(*cols, F.inline(per_fit))
-        return out.select(*cols, "_fit", F.col("_a.cluster_id").alias("cluster_id"), F.col("_a.distance").alias("distance"))
-    if group_col is None:
-        a = nearest(F.col("features"), sorted(centroids[SINGLE].items()))
+    xs = coords(points)
+    cols = public_columns(points)
+    if group_col is None and not shared:
+        a = nearest(xs, sorted(centroids[SINGLE].items()))
         return points.withColumn("_a", a).select(
-            *points.columns, F.col("_a.cluster_id").alias("cluster_id"), F.col("_a.distance").alias("distance")
+            *cols, F.col("_a.cluster_id").alias("cluster_id"), F.col("_a.distance").alias("distance")
         )
-    n_centroids = sum(len(cs) for cs in centroids.values())
-    if n_centroids <= LITERAL_LIMIT:
-        cs_col = F.element_at(_group_map_literal(centroids), F.col(group_col))
-        with_cs = points.withColumn("_cs", cs_col).where(F.col("_cs").isNotNull())
+    spark = points.sparkSession
+    slots = max(len(cs) for cs in centroids.values())
+    dim = max(len(v) for cs in centroids.values() for v in cs.values())
+    if shared:
+        key, key_type = "_fit", T.IntegerType() if all(isinstance(g, int) for g in centroids) else T.StringType()
+        fits = F.array(*[F.lit(g) for g in centroids]).cast(T.ArrayType(key_type))
+        source = points.select(*points.columns, F.explode(fits).alias(key))
+        out_cols = [*cols, key]
     else:
-        spark = points.sparkSession
-        table = _centroid_table(spark, group_col, centroids)
-        dim = max((len(v) for cs in centroids.values() for v in cs.values()), default=0)
-        est = n_centroids * (8 * dim + 32)
-        if est <= BROADCAST_BYTES:
-            table = F.broadcast(table)
-        with_cs = points.join(table, points[group_col].cast("string") == table[group_col], "inner").drop(table[group_col])
-    a = nearest_of(F.col("features"), F.col("_cs"))
-    return with_cs.withColumn("_a", a).select(
-        *points.columns, F.col("_a.cluster_id").alias("cluster_id"), F.col("_a.distance").alias("distance")
+        key, key_type = group_col, points.schema[group_col].dataType
+        source = points
+        out_cols = cols
+    table = _wide_centroid_table(spark, key, key_type, centroids, slots, dim)
+    if len(centroids) * slots * (8 * dim + 8) <= BROADCAST_BYTES:
+        table = F.broadcast(table)
+    joined = source.join(table, key, "inner")
+    return joined.withColumn("_a", _wide_nearest(xs, slots, dim)).select(
+        *out_cols, F.col("_a.cluster_id").alias("cluster_id"), F.col("_a.distance").alias("distance")
     )
 
 

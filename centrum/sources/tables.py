@@ -2,9 +2,11 @@
 
 The feeds are append-only: a specimen is delivered again when it is
 corrected, and a clustering run may write a point twice.  The views here
-reduce them to their current state with one hash aggregation each (partial
-aggregation before the shuffle, so a key that repeats many times costs one
-row per map task), never with a sort-based window.
+reduce them to their current state with one grouped aggregation each, with
+partial aggregation before the shuffle, so a key that repeats many times
+costs one row per map task.  When every carried column is fixed-width the
+aggregate is a hash aggregate; string columns make Spark use its
+sort-based aggregate, which spills rather than failing on large inputs.
 """
 
 from __future__ import annotations
@@ -13,11 +15,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from centrum.functions.vectors import all_finite
 
 DIMS = ("dim1", "dim2", "dim3", "dim4")
 
+# Column types whose aggregate buffers are fixed-width, so a hash aggregate
+# can hold them.
+FIXED_WIDTH = (T.NumericType, T.TimestampType, T.BooleanType, T.DateType)
+
 # Saved models bigger than this are not inlined into a plan.
 MAX_MODEL_CENTROIDS = 100_000
 
@@ -44,14 +51,20 @@ def current_measurements(
     keep = [c for c in (columns or measurements.columns) if c not in ("point_id",)]
     if "ingested_at" not in keep:
         keep.append("ingested_at")
+    types = {f.name: f.dataType for f in measurements.schema.fields}
+    extra = [F.count(F.lit(1)).alias("versions")] if with_versions else []
+    tail = ["versions"] if with_versions else []
+    if all(isinstance(types[c], FIXED_WIDTH) for c in keep):
+        # Fixed-width buffers keep this a hash aggregate (no sort); rows that
+        # tie on ingested_at are identical, so per-column picks agree.
+        aggs = [F.max("ingested_at").alias("ingested_at")] + [
+            F.max_by(F.col(c), F.col("ingested_at")).alias(c) for c in keep if c != "ingested_at"
+        ]
+        out = measurements.groupBy("point_id").agg(*aggs, *extra)
+        return out.select("point_id", *keep, *tail)
     aggs = [F.max_by(F.struct(*[F.col(c) for c in keep]), F.col("ingested_at")).alias("_cur")]
-    if with_versions:
-        aggs.append(F.count(F.lit(1)).alias("versions"))
-    out = measurements.groupBy("point_id").agg(*aggs)
-    cols = [F.col("point_id")] + [F.col(f"_cur.{c}").alias(c) for c in keep]
-    if with_versions:
-        cols.append(F.col("versions"))
-    return out.select(*cols)
+    out = measurements.groupBy("point_id").agg(*aggs, *extra)
+    return out.select(F.col("point_id"), *[F.col(f"_cur.{c}").alias(c) for c in keep], *tail)
 
 
 def valid_points(current: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
