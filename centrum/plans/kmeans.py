@@ -235,10 +235,12 @@ def assign(
     centroids: dict[Group, CentroidMap],
     group_col: str | None = None,
     shared: bool = False,
+    keep_coords: bool = False,
 ) -> DataFrame:
     """Add ``cluster_id`` and ``distance`` of the nearest centroid to each point.
 
-    Single fit: the centroids are literals in the projection.  With
+    Single fit: the centroids are literals in the projection (k x d
+    numbers, folded by the optimizer).  With
     ``group_col`` each point is measured against its own group's centroids
     (points of groups without centroids are dropped); with ``shared`` every
     point is measured against every group's centroids and a ``_fit`` column
@@ -247,7 +249,7 @@ def assign(
     the points themselves are not shuffled.
     """
     xs = coords(points)
-    cols = public_columns(points)
+    cols = list(points.columns) if keep_coords else public_columns(points)
     if group_col is None and not shared:
         a = nearest(xs, sorted(centroids[SINGLE].items()))
         return points.withColumn("_a", a).select(
@@ -283,10 +285,11 @@ def pass_stats(
     with_sse: bool = False,
 ) -> dict[Group, dict[int, tuple[int, list[float], float]]]:
     """One assignment plus one grouped aggregate: size, sum vector (and SSE) per cluster."""
-    assigned = assign(points, centroids, group_col, shared)
+    assigned = assign(points, centroids, group_col, shared, keep_coords=True)
     gcol = "_fit" if shared else group_col
     keys = [gcol, "cluster_id"] if gcol else ["cluster_id"]
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(F.col("features")[i]).alias(f"_s{i}") for i in range(dim)]
+    xs = coords(points)
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(xs[i]).alias(f"_s{i}") for i in range(dim)]
     if with_sse:
         aggs.append(F.sum(F.col("distance") * F.col("distance")).alias("_sse"))
     rows = assigned.groupBy(*keys).agg(*aggs).collect()
