@@ -76,6 +76,7 @@ def stream_assign_points(
     model_id: str = "m-4d-00",
     root: str | None = None,
     dedupe_delay: str = "7 days",
+    max_files: int | None = None,
 ) -> DataFrame:
     """Assign each delivered measurement version as it arrives; one row per version.
 
@@ -85,7 +86,7 @@ def stream_assign_points(
     """
     root = root or sinks.new_output_dir(spark, "stream_assign_points")
     cents = _model(spark, data_dir, model_id)
-    stream = stream_table(spark, data_dir, "measurements").select("point_id", "ingested_at", *DIMS)
+    stream = stream_table(spark, data_dir, "measurements", max_files).select("point_id", "ingested_at", *DIMS)
     out = (
         _assigned_versions(stream, cents)
         .withWatermark("ingested_at", dedupe_delay)
@@ -104,10 +105,12 @@ def stream_assign_points(
     return spark.read.parquet(f"{root}/sink")
 
 
-def stream_line_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_line_status(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Parse point lines as they arrive; good lines to the point sink, bad ones to quarantine."""
     root = root or sinks.new_output_dir(spark, "stream_line_status")
-    lines = stream_table(spark, data_dir, "specimen_lines").select("line_id", "source_file", "line_no", "value")
+    lines = stream_table(spark, data_dir, "specimen_lines", max_files).select("line_id", "source_file", "line_no", "value")
     status = txt.point_line_status(lines, dim=4).select("line_id", "status", "features")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -132,7 +135,12 @@ def stream_line_status(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def stream_windowed_cluster_sizes(
-    spark: SparkSession, data_dir: str, model_id: str = "m-4d-00", root: str | None = None, lateness: str = "2 days"
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str = "m-4d-00",
+    root: str | None = None,
+    lateness: str = "2 days",
+    max_files: int | None = None,
 ) -> DataFrame:
     """Daily specimen counts per cluster by measurement time, late deliveries left out.
 
@@ -144,7 +152,7 @@ def stream_windowed_cluster_sizes(
     """
     root = root or sinks.new_output_dir(spark, "stream_window_sizes")
     cents = _model(spark, data_dir, model_id)
-    stream = stream_table(spark, data_dir, "measurements").select("point_id", "ingested_at", "recorded_at", *DIMS)
+    stream = stream_table(spark, data_dir, "measurements", max_files).select("point_id", "ingested_at", "recorded_at", *DIMS)
     on_time = stream.where(F.col("ingested_at") <= F.col("recorded_at") + F.expr(f"INTERVAL {lateness}"))
     versions = (
         _assigned_versions(on_time, cents)
@@ -176,7 +184,7 @@ def stream_windowed_cluster_sizes(
 
 
 def stream_upsert_assignments(
-    spark: SparkSession, data_dir: str, model_id: str = "m-4d-00", root: str | None = None
+    spark: SparkSession, data_dir: str, model_id: str = "m-4d-00", root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """A membership table keyed by point_id holding each point's newest valid version.
 
@@ -187,7 +195,7 @@ def stream_upsert_assignments(
     """
     root = root or sinks.new_output_dir(spark, "stream_membership")
     cents = _model(spark, data_dir, model_id)
-    stream = stream_table(spark, data_dir, "measurements").select("point_id", "ingested_at", *DIMS)
+    stream = stream_table(spark, data_dir, "measurements", max_files).select("point_id", "ingested_at", *DIMS)
     newest = (
         _assigned_versions(stream, cents)
         .groupBy("point_id")
@@ -249,18 +257,19 @@ def _count_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 
 def stream_cluster_label_counts(
-    spark: SparkSession, data_dir: str, model_id: str = "m-4d-00", root: str | None = None
+    spark: SparkSession, data_dir: str, model_id: str = "m-4d-00", root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Live cluster-by-label counts of the current measurements under a saved model.
 
     The per-point state lives in the streaming state store
-    (``applyInPandasWithState``); it turns each correction into a -1/+1 pair
-    of count changes.  Each batch's changes are summed per cell and kept by
+    (``applyInPandasWithState``, Arrow batches per group); it turns each
+    correction into a -1/+1 pair of count changes.  A point that is delivered
+    once costs one state row; the counts table itself is clusters x labels.  Each batch's changes are summed per cell and kept by
     batch id; the live table is the sum of all changes per cell.
     """
     root = root or sinks.new_output_dir(spark, "stream_label_counts")
     cents = _model(spark, data_dir, model_id)
-    stream = stream_table(spark, data_dir, "measurements").select("point_id", "ingested_at", "label", *DIMS)
+    stream = stream_table(spark, data_dir, "measurements", max_files).select("point_id", "ingested_at", "label", *DIMS)
     ok = all_finite(*[F.col(c) for c in DIMS])
     a = nearest(features_col(), cents)
     versions = stream.select(
