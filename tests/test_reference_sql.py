@@ -61,6 +61,8 @@ CASES = {
     "convergence_check": (table_jobs.convergence_check, None),
     "read_centroids": (table_jobs.read_centroids, None),
     "validate_lines": (table_jobs.validate_lines, None),
+    "read_points": (table_jobs.read_points, None),
+    "read_labeled_points": (table_jobs.read_labeled_points, None),
 }
 
 

@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 from centrum.streaming import jobs as sj
 from tests.compare import assert_same, duck
 
-VERSIONS = """
-WITH v AS (
-  SELECT DISTINCT point_id, ingested_at, recorded_at, dim1, dim2, dim3, dim4, label FROM measurements
-), c AS (SELECT DISTINCT cluster_id, centroid FROM centroid_sets WHERE model_id = 'm-4d-00'),
-a AS (
-  SELECT v.*, cluster_id,
-    sqrt((dim1 - centroid[1])^2 + (dim2 - centroid[2])^2 + (dim3 - centroid[3])^2 + (dim4 - centroid[4])^2) AS distance
-  FROM v CROSS JOIN c
-  WHERE isfinite(dim1) AND isfinite(dim2) AND isfinite(dim3) AND isfinite(dim4)
-  QUALIFY row_number() OVER (PARTITION BY point_id, ingested_at ORDER BY distance, cluster_id) = 1
-)
-"""
+SQL_DIR = os.path.join(os.path.dirname(sj.__file__), "sql")
+
+
+def sql(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
+        return f.read()
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +48,7 @@ def test_assign_points_one_row_per_version(spark, feed, tmp_path):
     data, con = feed
     root = str(tmp_path / "assign")
     df = sj.stream_assign_points(spark, data, root=root, max_files=1)
-    assert_same(df, con, VERSIONS + "SELECT point_id, ingested_at, cluster_id, distance FROM a")
+    assert_same(df, con, sql("stream_assign_points"))
     again = sj.stream_assign_points(spark, data, root=root, max_files=1)
     assert again.count() == df.count()
 
@@ -63,49 +57,29 @@ def test_upsert_holds_newest_valid_version(spark, feed, tmp_path):
     data, con = feed
     root = str(tmp_path / "upsert")
     df = sj.stream_upsert_assignments(spark, data, root=root, max_files=1)
-    sql = VERSIONS + "SELECT point_id, cluster_id, ingested_at FROM a QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY ingested_at DESC) = 1"
-    assert_same(df, con, sql)
+    assert_same(df, con, sql("stream_upsert_assignments"))
     again = sj.stream_upsert_assignments(spark, data, root=root, max_files=1)
     assert again.count() == df.count()
 
 
 def test_label_counts_follow_corrections(spark, feed, tmp_path):
     data, con = feed
-    sql = """
-    WITH cur AS (
-      SELECT * FROM measurements QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY ingested_at DESC) = 1
-    ), c AS (SELECT DISTINCT cluster_id, centroid FROM centroid_sets WHERE model_id = 'm-4d-00'),
-    a AS (
-      SELECT point_id, label, cluster_id FROM cur CROSS JOIN c
-      WHERE isfinite(dim1) AND isfinite(dim2) AND isfinite(dim3) AND isfinite(dim4) AND label IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY
-        sqrt((dim1 - centroid[1])^2 + (dim2 - centroid[2])^2 + (dim3 - centroid[3])^2 + (dim4 - centroid[4])^2), cluster_id) = 1
-    )
-    SELECT cluster_id, label, count(*) AS n FROM a GROUP BY ALL
-    """
+    statement = sql("stream_cluster_label_counts")
     root = str(tmp_path / "counts")
-    assert_same(sj.stream_cluster_label_counts(spark, data, root=root, max_files=1), con, sql)
-    assert_same(sj.stream_cluster_label_counts(spark, data, root=root, max_files=1), con, sql)
+    assert_same(sj.stream_cluster_label_counts(spark, data, root=root, max_files=1), con, statement)
+    assert_same(sj.stream_cluster_label_counts(spark, data, root=root, max_files=1), con, statement)
 
 
 def test_windowed_sizes_leave_out_late_rows(spark, feed, tmp_path):
     data, con = feed
-    sql = VERSIONS + """
-    SELECT date_trunc('day', recorded_at) AS window_start, cluster_id, count(*) AS n FROM a
-    WHERE ingested_at <= recorded_at + INTERVAL 2 DAY GROUP BY ALL
-    """
-    assert_same(sj.stream_windowed_cluster_sizes(spark, data, root=str(tmp_path / "win"), max_files=1), con, sql)
+    statement = sql("stream_windowed_cluster_sizes")
+    assert_same(sj.stream_windowed_cluster_sizes(spark, data, root=str(tmp_path / "win"), max_files=1), con, statement)
 
 
 def test_line_status_routes_every_line(spark, feed, tmp_path):
     data, con = feed
     root = str(tmp_path / "lines")
-    df = sj.stream_line_status(spark, data, root=root)
-    nonblank = con.execute(
-        "SELECT count(*) FROM specimen_lines WHERE NOT regexp_full_match(regexp_replace(regexp_replace(value, '\\r$', ''), ',+$', ''), '\\s*')"
-    ).fetchall()[0][0]
-    assert df.count() == nonblank == df.select("line_id").distinct().count()
-    ok = df.where("status = 'ok'").collect()
-    assert all(len(r.features) == 4 for r in ok)
-    assert df.where("status <> 'ok' AND features IS NOT NULL").count() == 0
-    assert sj.stream_line_status(spark, data, root=root).count() == nonblank
+    df = sj.stream_line_status(spark, data, root=root, max_files=1)
+    assert_same(df, con, sql("stream_line_status"))
+    assert_same(sj.stream_line_status(spark, data, root=root, max_files=1), con, sql("stream_line_status"))
+    assert sorted(os.listdir(os.path.join(root, "quarantine")))

@@ -11,7 +11,6 @@ from centrum.functions.text import format_vector
 from centrum.plans import table_jobs
 from centrum.sources import sinks
 from centrum.sources import text as txt
-from tests.compare import duck
 
 
 def lines(spark, values, file="f.data"):
@@ -144,17 +143,13 @@ def test_write_centroids_folders_hold_lines_in_order(spark, sf_small, tmp_path):
     assert [[float(x) for x in t.split(",")] for t in text] == [list(r.centroid) for r in cs.collect()]
 
 
-def test_read_points_matches_sql(spark, sf_mid):
-    con = duck(sf_mid)
-    rows = con.execute("""
-        WITH prep AS (SELECT line_id, regexp_replace(regexp_replace(value, '\\r$', ''), ',+$', '') AS line FROM specimen_lines)
-        SELECT line_id FROM prep WHERE NOT regexp_full_match(line, '\\s*')
-    """).fetchall()
-    nonblank = {r[0] for r in rows}
-    kept = {r.line_id for r in table_jobs.read_points(spark, sf_mid).collect()}
-    quarantined = {r.line_id for r in table_jobs.validate_lines(spark, sf_mid).where("reason = 'not_a_number'").collect()}
-    assert kept | quarantined == nonblank
-    assert not kept & quarantined
+def test_read_points_and_quarantine_cover_every_line(spark, sf_mid):
+    lines_df = table_jobs._lines(spark, sf_mid)
+    nonblank = txt.point_line_status(lines_df, dim=None).select("line_id")
+    kept = table_jobs.read_points(spark, sf_mid).select("line_id")
+    _, bad = txt.read_points(lines_df)
+    assert kept.count() + bad.count() == nonblank.count()
+    assert kept.join(bad, "line_id").count() == 0
 
 
 def test_cluster_file_jobs_are_consistent(spark, sf_small):
