@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from centrum.functions.vectors import (
     Centroids,
     candidates,
+    centroid_literal,
     distance,
     is_valid_vector,
     nearest,
+    nearest_of,
     python_distance,
     rejection_reason,
 )
@@ -84,6 +86,14 @@ def centroid_shift(points: DataFrame, centroids: Centroids) -> DataFrame:
     )
 
 
+# Total centroid coordinates over all models up to which the one-scan
+# convergence check unrolls every distance.  Beyond it the generated method
+# is too large for the JVM to compile to native code, and walking a folded
+# literal is faster (about 2.7 s against 3.9 s for 204 coordinates over
+# 180k points).
+MODELS_UNROLL_LIMIT = 64
+
+
 def convergence_check(
     points: DataFrame, models: dict[str, Centroids], tol: float = 1e-15
 ) -> DataFrame:
@@ -94,12 +104,31 @@ def convergence_check(
     (model, cluster) computes the means.
     """
     dim = len(next(iter(models.values()))[0][1])
-    per_model = F.array(
-        *[
-            F.struct(F.lit(m).alias("model_id"), nearest(F.col("features"), cs).alias("_a"))
-            for m, cs in models.items()
-        ]
-    )
+    coordinates = sum(len(v) for cs in models.values() for _, v in cs)
+    if coordinates <= MODELS_UNROLL_LIMIT:
+        # Each coordinate as its own column keeps the unrolled distance code
+        # small.
+        xs = [F.col(f"_x{i}") for i in range(dim)]
+        points = points.select("features", *[F.col("features")[i].alias(f"_x{i}") for i in range(dim)])
+        per_model = F.array(
+            *[F.struct(F.lit(m).alias("model_id"), nearest(xs, cs).alias("_a")) for m, cs in models.items()]
+        )
+    else:
+        # Many models: one folded literal of every model's centroids,
+        # walked by higher-order functions, keeps the generated code bounded.
+        model_array = F.array(
+            *[
+                F.struct(F.lit(m).alias("model_id"), centroid_literal(cs).alias("centroids"))
+                for m, cs in models.items()
+            ]
+        )
+        per_model = F.transform(
+            model_array,
+            lambda m: F.struct(
+                m["model_id"].alias("model_id"),
+                nearest_of(F.col("features"), m["centroids"]).alias("_a"),
+            ),
+        )
     exploded = points.select("features", F.inline(per_model)).select(
         "model_id", F.col("_a.cluster_id").alias("cluster_id"), "features"
     )
