@@ -46,6 +46,20 @@ def cluster_means(
     )
 
 
+def sorted_texts(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+    """Per key: every ``text_col`` value, sorted in code point order, repeats kept.
+
+    Repeats are counted before the shuffle (a partial aggregate per
+    distinct text), so only distinct texts and their counts travel; the
+    sorted list is expanded again after grouping.
+    """
+    counted = df.groupBy(*keys, text_col).agg(F.count(F.lit(1)).alias("_k"))
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(text_col).alias("t"), F.col("_k").alias("k"))))
+    return counted.groupBy(*keys).agg(
+        F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["t"], p["k"].cast("int")))).alias("_texts")
+    )
+
+
 def cluster_members(members: DataFrame, keys: Sequence[str] = ("run_name", "cluster_id")) -> DataFrame:
     """Each cluster's members as point text, sorted in code point order.
 
@@ -54,6 +68,6 @@ def cluster_members(members: DataFrame, keys: Sequence[str] = ("run_name", "clus
     :mod:`centrum.operators.compare`, which never gathers a cluster.
     """
     text = members.select(*keys, format_vector(F.col("features")).alias("_t"))
-    return text.groupBy(*keys).agg(F.sort_array(F.collect_list("_t")).alias("members")).select(
-        *keys, F.size("members").cast("bigint").alias("size"), "members"
+    return sorted_texts(text, list(keys), "_t").select(
+        *keys, F.size("_texts").cast("bigint").alias("size"), F.col("_texts").alias("members")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.functions.text import format_vector
+from centrum.operators.aggregate import sorted_texts
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -78,7 +79,9 @@ def cluster_file_lines(members: DataFrame, centroids: DataFrame, keys: tuple[str
     export for modest files, not a storage format.
     """
     text = members.select(*keys, "cluster_id", format_vector(F.col("features")).alias("_t"))
-    grouped = text.groupBy(*keys, "cluster_id").agg(F.array_join(F.sort_array(F.collect_list("_t")), "#").alias("_m"))
+    grouped = sorted_texts(text, [*keys, "cluster_id"], "_t").select(
+        *keys, "cluster_id", F.array_join("_texts", "#").alias("_m")
+    )
     ckeys = [k for k in keys if k in centroids.columns]
     cents = centroids.select(*ckeys, "cluster_id", format_vector(F.col("centroid")).alias("_c"))
     return grouped.join(cents, [*ckeys, "cluster_id"]).select(

@@ -28,13 +28,20 @@ from centrum.functions.text import (
 from centrum.functions.vectors import INF
 
 
+# Above this many file splits the per-split offsets are joined to the lines
+# by a shuffle instead of being broadcast (each row is a path and two longs).
+MAX_BROADCAST_SPLITS = 200_000
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Scan text files as ``(source_file, line_no, value)``.
 
-    Line numbers are exact without a global sort: lines are numbered within
-    each file split (one task reads a split in order), and each split is
-    offset by the line count of the splits before it in the same file, from
-    a per-split count that has one row per split.
+    Line numbers are exact without sorting or shuffling the lines.  One task
+    reads a file split from start to end, so the ids of
+    ``monotonically_increasing_id`` are consecutive within a split, and a
+    line's number inside its split is its id minus the split's first id.
+    Each split is then offset by the line count of the splits before it in
+    the same file, taken from a small aggregate with one row per split.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
@@ -42,15 +49,20 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    w_in_block = Window.partitionBy("source_file", "_block").orderBy("_pos")
-    counts = raw.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    splits = raw.groupBy("source_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
     w_blocks = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "source_file", "_block", F.coalesce(F.sum("_n").over(w_blocks), F.lit(0)).alias("_off")
+    offsets = splits.select(
+        "source_file",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(w_blocks), F.lit(0)).alias("_off"),
     )
-    numbered = raw.withColumn("_i", F.row_number().over(w_in_block))
-    return numbered.join(F.broadcast(offsets), ["source_file", "_block"]).select(
-        "source_file", (F.col("_off") + F.col("_i")).cast("bigint").alias("line_no"), "value"
+    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    return raw.join(offsets, ["source_file", "_block"]).select(
+        "source_file", (F.col("_off") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"), "value"
     )
 
 

@@ -119,6 +119,29 @@ def test_scan_text_numbers_lines(spark, tmp_path):
     assert got == [(1, "1,2,a"), (2, "3,4,b"), (3, ""), (4, "5,6,c")]
 
 
+def test_scan_text_numbers_lines_across_splits(spark, tmp_path):
+    expected = {}
+    for f in range(3):
+        lines = [f"{f},{i},{'x' * (i % 17)}" for i in range(1500 + 700 * f)]
+        p = tmp_path / f"f{f}.data"
+        p.write_text("\n".join(lines) + "\n")
+        expected[p.name] = lines
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        got = {}
+        for r in txt.scan_text(spark, str(tmp_path)).collect():
+            got.setdefault(os.path.basename(r.source_file), {})[r.line_no] = r.value
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    for name, lines in expected.items():
+        assert [got[name][i + 1] for i in range(len(lines))] == lines
+        assert len(got[name]) == len(lines)
+
+
 def test_write_centroids_reads_back_same_doubles(spark, sf_small):
     out = os.path.join(sinks.work_dir(spark), "test-centroids")
     lines_written = table_jobs.write_centroids(spark, sf_small, out_dir=out + os.urandom(4).hex()).collect()
@@ -162,3 +185,16 @@ def test_cluster_file_jobs_are_consistent(spark, sf_small):
     for r in table_jobs.compare_file_runs(spark, sf_small).collect():
         assert r.shared >= 0 and r.only_a >= 0 and r.only_b >= 0
         assert r.identical == (r.only_a == 0 and r.only_b == 0)
+
+
+def test_cluster_members_match_the_stored_lines(spark, sf_small):
+    # The stored cluster files print members in the canonical number form, so
+    # splitting each line and sorting its members is the expected listing.
+    expected = {}
+    for r in spark.read.parquet(os.path.join(sf_small, "cluster_lines.parquet")).collect():
+        body = r.value[1:-1]
+        members = body.split("#,", 1)[1].split("#")
+        expected[(r.run_name, r.line_no - 1)] = sorted(members)
+    got = {(r.run_name, r.cluster_id): list(r.members) for r in table_jobs.cluster_members(spark, sf_small).collect()}
+    assert got == expected
+    assert all(r.size == len(r.members) for r in table_jobs.cluster_members(spark, sf_small).collect())
