@@ -93,10 +93,19 @@ def adjusted_rand_index(a: DataFrame, b: DataFrame, on: str = "point_id") -> Dat
     def c2(x):
         return x.cast("double") * (x.cast("double") - 1) / 2
 
-    rows = cells.groupBy("ca").agg(F.sum("nij").alias("ai")).agg(F.sum(c2(F.col("ai"))).alias("sa"))
-    cols = cells.groupBy("cb").agg(F.sum("nij").alias("bj")).agg(F.sum(c2(F.col("bj"))).alias("sb"))
-    tot = cells.agg(F.sum(c2(F.col("nij"))).alias("idx"), F.sum("nij").alias("n"))
-    out = tot.crossJoin(rows).crossJoin(cols)
+    # One cube over the k_a x k_b cells gives the cells (level 0), the row
+    # margins (1), the column margins (2) and the total (3).
+    levels = cells.cube("ca", "cb").agg(F.sum("nij").alias("s"), F.grouping_id().alias("g"))
+
+    def at(level, value):
+        return F.sum(F.when(F.col("g") == level, value))
+
+    out = levels.agg(
+        at(0, c2(F.col("s"))).alias("idx"),
+        at(1, c2(F.col("s"))).alias("sa"),
+        at(2, c2(F.col("s"))).alias("sb"),
+        at(3, F.col("s")).alias("n"),
+    )
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     cn = c2(n)
     idx, sa, sb = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("idx", "sa", "sb"))

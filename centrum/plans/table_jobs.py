@@ -34,6 +34,7 @@ from centrum.sources.tables import (
     features_col,
     model_centroids,
     models_like,
+    run_membership,
     table,
 )
 
@@ -216,14 +217,14 @@ def evaluate_clustering(spark: SparkSession, data_dir: str, model_id: str = "m-1
 
 def compare_clusterings(spark: SparkSession, data_dir: str, run_a: str = "km-3a", run_b: str = "km-3b") -> DataFrame:
     """Align two stored runs: best-overlapping cluster of B for each cluster of A."""
-    m = _members(spark, data_dir)
-    return cmp.compare_clusterings(m.where(F.col("run_id") == run_a), m.where(F.col("run_id") == run_b))
+    runs = table(spark, data_dir, "run_assignments")
+    return cmp.compare_clusterings(run_membership(runs, run_a), run_membership(runs, run_b))
 
 
 def adjusted_rand_index(spark: SparkSession, data_dir: str, run_a: str = "km-3a", run_b: str = "km-3b") -> DataFrame:
     """Rand index and adjusted Rand index of two stored runs over shared points."""
-    m = _members(spark, data_dir)
-    return cmp.adjusted_rand_index(m.where(F.col("run_id") == run_a), m.where(F.col("run_id") == run_b))
+    runs = table(spark, data_dir, "run_assignments")
+    return cmp.adjusted_rand_index(run_membership(runs, run_a), run_membership(runs, run_b))
 
 
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

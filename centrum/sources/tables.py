@@ -103,6 +103,21 @@ def current_memberships(assignments: DataFrame, keep_null: bool = False) -> Data
     return out if keep_null else out.where(F.col("cluster_id").isNotNull())
 
 
+def run_membership(assignments: DataFrame, run_id: str) -> DataFrame:
+    """:func:`current_memberships` of one run, as ``point_id, cluster_id``.
+
+    Grouped by point_id alone, so the result is hash-partitioned on the
+    point key and a join of two runs on point_id needs no further shuffle.
+    """
+    out = (
+        assignments.where(F.col("run_id") == F.lit(run_id))
+        .groupBy("point_id")
+        .agg(F.max(F.struct("assigned_at", "cluster_id")).alias("_m"))
+        .select("point_id", F.col("_m.cluster_id").alias("cluster_id"))
+    )
+    return out.where(F.col("cluster_id").isNotNull())
+
+
 def model_centroids(centroid_sets: DataFrame, model_id: str) -> list[tuple[int, list[float]]]:
     """The k centroids of one saved model, ordered by cluster_id.
 
