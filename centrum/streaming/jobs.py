@@ -230,30 +230,39 @@ COUNT_STATE = "ingested_at TIMESTAMP, cluster_id INT, label STRING, counted BOOL
 DELTA_SCHEMA = "cluster_id INT, label STRING, delta BIGINT"
 
 
-def _count_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per point: replace the previous current version's count by the new one's.
+def _count_deltas_function():
+    """The per-point state update, built as a closure.
 
-    The state holds the point's current version (ingested_at, cluster, label,
-    whether it was counted).  A newer version emits -1 for the old cell and
-    +1 for the new cell; an older or equal version changes nothing.
+    A closure is pickled by value, so executors run it without the library
+    being installed on them.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["ingested_at"].idxmax()]
-    out = []
-    if state.exists:
-        old_ts, old_cluster, old_label, old_counted = state.get
-        if pd.Timestamp(newest["ingested_at"]) <= pd.Timestamp(old_ts):
-            return
-        if old_counted:
-            out.append((old_cluster, old_label, -1))
-    counted = bool(newest["valid"]) and newest["label"] is not None and not pd.isna(newest["label"])
-    cluster = int(newest["cluster_id"]) if counted else None
-    label = newest["label"] if counted else None
-    if counted:
-        out.append((cluster, label, 1))
-    state.update((newest["ingested_at"].to_pydatetime(), cluster, label, counted))
-    if out:
-        yield pd.DataFrame(out, columns=["cluster_id", "label", "delta"])
+
+    def _count_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Per point: replace the previous current version's count by the new one's.
+
+        The state holds the point's current version (ingested_at, cluster, label,
+        whether it was counted).  A newer version emits -1 for the old cell and
+        +1 for the new cell; an older or equal version changes nothing.
+        """
+        rows = pd.concat(list(batches), ignore_index=True)
+        newest = rows.loc[rows["ingested_at"].idxmax()]
+        out = []
+        if state.exists:
+            old_ts, old_cluster, old_label, old_counted = state.get
+            if pd.Timestamp(newest["ingested_at"]) <= pd.Timestamp(old_ts):
+                return
+            if old_counted:
+                out.append((old_cluster, old_label, -1))
+        counted = bool(newest["valid"]) and newest["label"] is not None and not pd.isna(newest["label"])
+        cluster = int(newest["cluster_id"]) if counted else None
+        label = newest["label"] if counted else None
+        if counted:
+            out.append((cluster, label, 1))
+        state.update((newest["ingested_at"].to_pydatetime(), cluster, label, counted))
+        if out:
+            yield pd.DataFrame(out, columns=["cluster_id", "label", "delta"])
+
+    return _count_deltas
 
 
 def stream_cluster_label_counts(
@@ -280,7 +289,7 @@ def stream_cluster_label_counts(
         F.when(ok, a["cluster_id"]).alias("cluster_id"),
     )
     deltas = versions.groupBy("point_id").applyInPandasWithState(
-        _count_deltas, DELTA_SCHEMA, COUNT_STATE, "append", "NoTimeout"
+        _count_deltas_function(), DELTA_SCHEMA, COUNT_STATE, "append", "NoTimeout"
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
