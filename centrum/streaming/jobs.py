@@ -244,8 +244,17 @@ def _count_deltas_function():
         whether it was counted).  A newer version emits -1 for the old cell and
         +1 for the new cell; an older or equal version changes nothing.
         """
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[rows["ingested_at"].idxmax()]
+        # Only the newest row is kept while the Arrow batches stream past, so
+        # a point delivered many times never sits in memory as a whole.
+        newest = None
+        for rows in batches:
+            if len(rows) == 0:
+                continue
+            top = rows.loc[rows["ingested_at"].idxmax()]
+            if newest is None or top["ingested_at"] > newest["ingested_at"]:
+                newest = top
+        if newest is None:
+            return
         out = []
         if state.exists:
             old_ts, old_cluster, old_label, old_counted = state.get

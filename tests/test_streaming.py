@@ -83,3 +83,37 @@ def test_line_status_routes_every_line(spark, feed, tmp_path):
     assert_same(df, con, sql("stream_line_status"))
     assert_same(sj.stream_line_status(spark, data, root=root, max_files=1), con, sql("stream_line_status"))
     assert sorted(os.listdir(os.path.join(root, "quarantine")))
+
+
+def test_label_counts_with_a_hot_point(spark, data_root, tmp_path):
+    # Made-up feed: point 1 delivered 3,000 times in one batch (copies and
+    # corrections), so its rows reach the state update in many Arrow batches.
+    src = os.path.join(data_root, "sf0.001")
+    data = str(tmp_path / "hot")
+    os.makedirs(data)
+    shutil.copy(os.path.join(src, "centroid_sets.parquet"), os.path.join(data, "centroid_sets.parquet"))
+    base = 1_767_225_600_000_000
+    rows = []
+    for i in range(3000):
+        t = base + (i // 3) * 1_000_000
+        rows.append((1, "ds-hot", 5.0 + (i // 3 % 7) * 0.1, 3.0, 1.5, 0.2, f"label-{i // 3 % 4}", base, t))
+    rows.append((2, "ds-hot", 6.5, 3.0, 5.5, 2.0, "label-9", base, base))
+    rows.append((3, "ds-hot", float("nan"), 3.0, 5.5, 2.0, "label-9", base, base))
+    schema = (
+        "point_id BIGINT, dataset STRING, dim1 DOUBLE, dim2 DOUBLE, dim3 DOUBLE, dim4 DOUBLE, label STRING, "
+        "recorded_at_us BIGINT, ingested_at_us BIGINT"
+    )
+    m = spark.createDataFrame(rows, schema).select(
+        "point_id", "dataset", "dim1", "dim2", "dim3", "dim4", "label",
+        F.timestamp_micros("recorded_at_us").alias("recorded_at"),
+        F.timestamp_micros("ingested_at_us").alias("ingested_at"),
+    )
+    m.coalesce(1).write.parquet(os.path.join(data, "measurements.parquet"))
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = sj.stream_cluster_label_counts(spark, data, root=str(tmp_path / "counts"))
+        assert_same(got, duck(data), sql("stream_cluster_label_counts"))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert sum(r.n for r in got.collect()) == 2
