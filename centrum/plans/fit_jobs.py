@@ -19,7 +19,7 @@ from centrum.operators import evaluate as ev
 from centrum.plans import kmeans as km
 from centrum.sources import sinks
 from centrum.sources import text as txt
-from centrum.sources.tables import current_points, table
+from centrum.sources.tables import MAX_MODEL_CENTROIDS, current_points, table
 
 FIT_SCHEMA = "cluster_id INT, centroid ARRAY<DOUBLE>, size BIGINT, iterations INT, converged BOOLEAN"
 
@@ -31,9 +31,11 @@ def _points(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
 def _start_set(spark: SparkSession, data_dir: str, start_set: str) -> list[tuple[int, list[float]]]:
     """The centroids of one initial-centroid file, by line order (a few rows)."""
     lines = table(spark, data_dir, "start_lines").where(F.col("start_set") == start_set)
-    rows = txt.read_centroids(lines).collect()
+    rows = txt.read_centroids(lines).limit(MAX_MODEL_CENTROIDS + 1).collect()
     if not rows:
         raise ValueError(f"start set {start_set!r} has no centroids")
+    if len(rows) > MAX_MODEL_CENTROIDS:
+        raise ValueError(f"start set {start_set!r} has more than {MAX_MODEL_CENTROIDS} centroids")
     return sorted((int(r.cluster_id), list(r.centroid)) for r in rows)
 
 
