@@ -346,19 +346,20 @@ def upsert_assignments(
     data_dir: str,
     run_id: str = "km-3a",
     model_id: str = "m-4d-00",
-    since: str = "2026-06-01 00:00:00",
+    since: str = "2026-06-01 00:00:00+00:00",
     out_dir: str | None = None,
 ) -> DataFrame:
     """Merge fresh assignments of recently changed points into a run's membership.
 
     The target is the run's current membership (null cluster ids kept), the
-    source the points whose current version arrived on or after ``since``,
+    source the points whose current version arrived on or after ``since``
+    (a timestamp text; give its zone offset, or the session's zone applies),
     assigned with a saved model.  One full outer join on point_id decides
     each point's action; the merged membership is written as the run's new
     table.
     """
-    target = current_memberships(table(spark, data_dir, "run_assignments"), keep_null=True)
-    target = target.where(F.col("run_id") == run_id).select("point_id", F.col("cluster_id").alias("_t"))
+    target = run_membership(table(spark, data_dir, "run_assignments"), run_id, keep_null=True)
+    target = target.select("point_id", F.col("cluster_id").alias("_t"))
     cur = current_measurements(_measurements(spark, data_dir), list(DIMS))
     fresh = cur.where(
         (F.col("ingested_at") >= F.to_timestamp(F.lit(since))) & all_finite(*[F.col(c) for c in DIMS])

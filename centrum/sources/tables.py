@@ -103,7 +103,7 @@ def current_memberships(assignments: DataFrame, keep_null: bool = False) -> Data
     return out if keep_null else out.where(F.col("cluster_id").isNotNull())
 
 
-def run_membership(assignments: DataFrame, run_id: str) -> DataFrame:
+def run_membership(assignments: DataFrame, run_id: str, keep_null: bool = False) -> DataFrame:
     """:func:`current_memberships` of one run, as ``point_id, cluster_id``.
 
     Grouped by point_id alone, so the result is hash-partitioned on the
@@ -115,7 +115,7 @@ def run_membership(assignments: DataFrame, run_id: str) -> DataFrame:
         .agg(F.max(F.struct("assigned_at", "cluster_id")).alias("_m"))
         .select("point_id", F.col("_m.cluster_id").alias("cluster_id"))
     )
-    return out.where(F.col("cluster_id").isNotNull())
+    return out if keep_null else out.where(F.col("cluster_id").isNotNull())
 
 
 def model_centroids(centroid_sets: DataFrame, model_id: str) -> list[tuple[int, list[float]]]:

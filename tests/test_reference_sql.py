@@ -77,3 +77,14 @@ def test_job_matches_sql(spark, scale, name):
     data_dir, con = scale
     job, statement = CASES[name]
     assert_same(job(spark, data_dir), con, statement or sql(name))
+
+
+def test_upsert_cutoff_does_not_depend_on_session_zone(spark, scale):
+    data_dir, con = scale
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = table_jobs.upsert_assignments(spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same(spark.createDataFrame(rows, "point_id BIGINT, cluster_id INT, action STRING"), con, sql("upsert_assignments"))
