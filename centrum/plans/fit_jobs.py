@@ -55,7 +55,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42, m
 
 
 def kmeans_fit_reference_rule(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
-    """k-means under the original job's rule: stop once any centroid moves < 1e-15."""
+    """k-means under the early-stop rule: stop once any single centroid moves < 1e-15."""
     pts = km.persist_points(_points(spark, data_dir))
     try:
         res = km.lloyd(pts, km.sample_seeds(pts, k, seed), max_iter=300, tol=1e-15, stop="any")

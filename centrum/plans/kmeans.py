@@ -16,13 +16,13 @@ The loop can run many independent fits at once:
 * ``shared`` fits: several fits over the *same* points (a k sweep, several
   seeds).  Each point is measured against every active fit in one pass.
 
-Semantics, chosen to match the original job where it is well defined:
+Semantics:
 
 * ties in distance go to the lowest cluster_id;
 * a centroid that gets no members is dropped for good, survivors keep ids;
 * ``stop='all'`` ends a fit after the first pass whose largest shift is
   below ``tol``; ``stop='any'`` after the first pass whose smallest shift
-  is below ``tol`` (the original job's rule);
+  is below ``tol`` (the early-stop rule: one still centroid ends the fit);
 * ``iterations`` counts passes including the stopping one;
 * final sizes come from one more assignment against the final centroids,
   so a centroid need not be the mean of its final members after an early

@@ -45,7 +45,7 @@ def current_measurements(
 
     ``columns`` limits what is carried through the shuffle (``point_id`` and
     ``ingested_at`` are always kept).  Deliveries that tie on
-    ``ingested_at`` are identical by contract of the feed, so either is
+    ``ingested_at`` are identical, as the feed guarantees, so either is
     right.  ``versions`` counts all rows of the point, repeats included.
     """
     keep = [c for c in (columns or measurements.columns) if c not in ("point_id",)]

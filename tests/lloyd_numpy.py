@@ -1,4 +1,4 @@
-"""A small NumPy Lloyd loop used as a brute-force reference in tests.
+"""A small NumPy Lloyd loop that the tests check the Spark fits against.
 
 It follows the same rules as the Spark fit: ties to the lowest cluster id,
 empty clusters dropped for good, 'all' / 'any' stop rules, passes counted
