@@ -47,7 +47,12 @@ def current_measurements(
     ``ingested_at`` are always kept).  Deliveries that tie on
     ``ingested_at`` are identical, as the feed guarantees, so either is
     right.  ``versions`` counts all rows of the point, repeats included.
+
+    Rows without a point_id are no point's version and are left out.  The
+    explicit filter also keeps every use of this view the same plan, so a
+    job that reads it twice (say a join and a count) shuffles it once.
     """
+    measurements = measurements.where(F.col("point_id").isNotNull())
     keep = [c for c in (columns or measurements.columns) if c not in ("point_id",)]
     if "ingested_at" not in keep:
         keep.append("ingested_at")
@@ -94,9 +99,9 @@ def current_memberships(assignments: DataFrame, keep_null: bool = False) -> Data
 
     Ties on ``assigned_at`` go to the higher cluster_id, a null cluster_id
     counting as the lowest.  Rows whose current cluster_id is null are
-    dropped unless ``keep_null``.
+    dropped unless ``keep_null``; rows without a point_id are left out.
     """
-    out = assignments.groupBy("run_id", "point_id").agg(
+    out = assignments.where(F.col("point_id").isNotNull()).groupBy("run_id", "point_id").agg(
         F.max(F.struct("assigned_at", "cluster_id")).alias("_m")
     )
     out = out.select("run_id", "point_id", F.col("_m.cluster_id").alias("cluster_id"))
@@ -108,9 +113,10 @@ def run_membership(assignments: DataFrame, run_id: str, keep_null: bool = False)
 
     Grouped by point_id alone, so the result is hash-partitioned on the
     point key and a join of two runs on point_id needs no further shuffle.
+    Rows without a point_id are left out, as in :func:`current_measurements`.
     """
     out = (
-        assignments.where(F.col("run_id") == F.lit(run_id))
+        assignments.where((F.col("run_id") == F.lit(run_id)) & F.col("point_id").isNotNull())
         .groupBy("point_id")
         .agg(F.max(F.struct("assigned_at", "cluster_id")).alias("_m"))
         .select("point_id", F.col("_m.cluster_id").alias("cluster_id"))
