@@ -219,8 +219,3 @@ def pack(
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 4096 tokens."""
     return pack(table(spark, data_dir, "documents"))
-
-
-def pack_rows(docs: DataFrame) -> DataFrame:
-    """``pack`` with its usual settings, for rows of the documents table."""
-    return pack(docs)
