@@ -15,6 +15,22 @@ def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def maybe_among(rows: DataFrame, ids: DataFrame, id_col: str = "id", bits: int = 26) -> DataFrame:
+    """``rows`` with a boolean column ``maybe``: false only if the row's id is not in ``ids`` (id), rarely true without being there.
+
+    Spares wide rows a shuffle to a join that would drop them.  The ids are
+    hashed into a bitmap of fixed size (8 MB), which every task gets.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(1 << bits))
+    bitmap = ids.select(F.floor(spot / 32768).cast("int").alias("_part"), (spot % 32768).alias("_spot"))
+    bitmap = bitmap.groupBy("_part").agg(F.bitmap_construct_agg("_spot").alias("_bits"))
+    own = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << bits))
+    byte = F.conv(F.hex(F.substring("_bits", (own % 32768 / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.floor(byte / F.pow(F.lit(2), own % 8)) % 2 == 1
+    marked = rows.withColumn("_part", F.floor(own / 32768).cast("int")).join(F.broadcast(bitmap), "_part", "left")
+    return marked.withColumn("maybe", F.coalesce(known, F.lit(False))).drop("_part", "_bits")
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each id of ``edges`` (a, b) can reach.
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.llm.byte_text import PrefixHashes, mix, text_runs, word_shingles
-from centrum.llm.components import connected_components, stored
+from centrum.llm.components import connected_components, maybe_among, stored
 from centrum.sources.tables import table
 
 WORDS = 5
@@ -121,6 +121,12 @@ def summarise_sets(texts: DataFrame, frequent: np.ndarray, percent: int) -> Data
     return texts.mapInArrow(summarise, "id long, n long, sum_a long, sum_b long, least array<long>, prefix binary")
 
 
+def among_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose id is in none of the pairs."""
+    ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id")))
+    return maybe_among(rows, ids).where("maybe").drop("maybe")
+
+
 def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Drop pairs (a, b, floor) whose index prefixes already show a similarity below ``floor``."""
 
@@ -135,6 +141,7 @@ def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep[i] = most >= (floor - SLACK) * (n + m - most)
             yield f.loc[keep, ["a", "b", "floor"]]
 
+    sets = among_pairs(sets, pairs)
     left = sets.select(F.col("id").alias("a"), F.col("n"), F.col("prefix").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("prefix").alias("y"))
     return pairs.join(left, "a").join(right, "b").mapInPandas(bounded, "a long, b long, floor double")
@@ -161,6 +168,7 @@ def count_overlaps(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 {"a": batch.column(0), "b": batch.column(1), "shared": pa.array(shared, pa.int64()), "total": pa.array(total, pa.int64())}
             )
 
+    texts = among_pairs(texts, pairs)
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("x"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("y"))
     joined = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y")
@@ -172,9 +180,20 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
 
 
+def tally(rows: list[np.ndarray]) -> np.ndarray:
+    """One row for each pair in columns 0 and 1, with the sum of column 2 and the least of column 3."""
+    found = np.concatenate([np.zeros((0, 4), np.int64), *rows])
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    if not len(found):
+        return found
+    at = np.flatnonzero(np.r_[True, (found[1:, :2] != found[:-1, :2]).any(axis=1)])
+    return np.c_[found[at, :2], np.add.reduceat(found[:, 2], at), np.minimum.reduceat(found[:, 3], at)]
+
+
 def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.ndarray]:
-    """Pairs of clusters that share an index list and whose sizes and positions allow a link.
+    """Pairs of clusters that share index lists and whose sizes and positions allow a link.
 
+    Yields rows of two clusters, the number of lists shared and how many they must share for a link.
     ``f`` holds one entry per row: shingle, cluster, least and most set size
     and the most shingles that follow.  Lists are cut into blocks; a pair of
     blocks is skipped by their joint bounds before any entries are paired.
@@ -212,17 +231,20 @@ def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.nd
             y = np.repeat(first[part + step], counts) + pair % wide
             x, y = x[x < y], y[x < y]
             fine = (cluster[x] != cluster[y]) & allowed(x, y, least, most, ahead)
-            x, y = cluster[x[fine]], cluster[y[fine]]
-            yield np.unique(np.c_[np.minimum(x, y), np.maximum(x, y)], axis=0)
+            x, y = x[fine], y[fine]
+            # beyond its index prefix, the larger set shares less than percent of its size
+            beyond = -(-percent * np.maximum(most[x], most[y]) // 100) - 1
+            need = -(-percent * (least[x] + least[y]) // (100 + percent)) - beyond
+            x, y = cluster[x], cluster[y]
+            yield tally([np.c_[np.minimum(x, y), np.maximum(x, y), np.ones_like(x), need]])
 
 
-def meeting_clusters(members: DataFrame, percent: int) -> DataFrame:
+def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of clusters, a < b, that meet in the lists of the inverted index.
 
     Entries travel as packed arrays, one row per task and slice of the index.
     """
-    total = members.agg(F.sum(F.length("prefix")) / 8).first()[0] or 0
-    slices = max(1, int(total) >> 20)
+    slices = max(1, postings >> 20)
     entry = np.dtype([("shingle", "u8"), ("cluster", "i8"), ("least", "i4"), ("most", "i4"), ("ahead", "i4")])
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
@@ -262,17 +284,17 @@ def meeting_clusters(members: DataFrame, percent: int) -> DataFrame:
 
     def meet(f: pd.DataFrame) -> pd.DataFrame:
         entries = merged([np.frombuffer(x, entry) for x in f.entries])
-        found = np.zeros((0, 2), np.int64)
-        waiting = []
-        for pairs in list_pairs(pd.DataFrame({k: entries[k].astype(np.int64) if k != "shingle" else entries[k] for k in entry.names}), percent):
+        columns = {k: entries[k].astype(np.int64) if k != "shingle" else entries[k] for k in entry.names}
+        waiting: list[np.ndarray] = []
+        for pairs in list_pairs(pd.DataFrame(columns), percent):
             waiting.append(pairs)
-            if sum(map(len, waiting)) > 1 << 20:
-                found, waiting = np.unique(np.concatenate([found, *waiting]), axis=0), []
-        found = np.unique(np.concatenate([found, *waiting]), axis=0)
-        return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
+            if sum(map(len, waiting[1:])) > 1 << 20:
+                waiting = [tally(waiting)]
+        return pd.DataFrame(tally(waiting), columns=["a", "b", "shared", "need"])
 
     posted = members.select("cluster", "n", "prefix").mapInPandas(post, "slice long, entries binary")
-    return posted.groupBy("slice").applyInPandas(meet, "a long, b long").distinct()
+    met = posted.groupBy("slice").applyInPandas(meet, "a long, b long, shared long, need long")
+    return met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need")).where("shared >= need").select("a", "b")
 
 
 def jaccard_components(
@@ -295,29 +317,32 @@ def jaccard_components(
     same = ["n", "sum_a", "sum_b"]
     classes = sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
     firsts = classes.select(F.col("first").alias("id")).distinct()
-    distinct = stored(spark, sets.join(firsts, "id", "left_semi").dropDuplicates(["id"]), "distinct-sets")
+    distinct = sets.select("id", "n", "least").join(firsts, "id", "left_semi").dropDuplicates(["id"])
     closest = percent / 100
 
     shared = distinct.select("id", F.posexplode("least").alias("k", "value"))
     leaders = shared.groupBy("k", "value").agg(F.min("id").alias("a"), F.count("*").alias("c")).where("c > 1")
     stars = shared.join(leaders, ["k", "value"]).where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    stars = possible_pairs(stars.withColumn("floor", F.lit(closest)), distinct)
+    stars = stored(spark, stars.withColumn("floor", F.lit(closest)), "min-hash-pairs")
+    stars = stored(spark, possible_pairs(stars, sets), "possible-links")
     linked = F.expr(f"100 * shared >= {percent} * total")
     stars = stored(spark, count_overlaps(stars, texts).where(linked), "leader-links")
 
     roots = stars.join(stars.select(F.col("b").alias("a")).distinct(), "a", "left_anti")
     roots = roots.groupBy("b").agg(F.min(F.struct("a", (1 - F.col("shared") / F.col("total")).alias("far"))).alias("r"))
     members = distinct.join(roots.withColumnRenamed("b", "id"), "id", "left").select(
-        "id", "n", "prefix", F.coalesce("r.a", "id").alias("cluster"), F.coalesce("r.far", F.lit(0.0)).alias("far")
+        "id", F.coalesce("r.a", "id").alias("cluster"), F.coalesce("r.far", F.lit(0.0)).alias("far")
     )
     members = stored(spark, members, "clusters")
 
     radius = members.where("far > 0").groupBy("cluster").agg(F.max("far").alias("radius"))
     side = lambda c: radius.select(F.col("cluster").alias(c), F.col("radius").alias(f"radius_{c}"))
     reach = F.coalesce("radius_a", F.lit(0.0)) + F.coalesce("radius_b", F.lit(0.0))
-    met = meeting_clusters(members, percent).join(side("a"), "a", "left").join(side("b"), "b", "left")
-    met = possible_pairs(met.select("a", "b", (closest - reach).alias("floor")), distinct)
-    met = stored(spark, met, "cluster-pairs")
+    listed = sets.select("id", "n", "prefix").join(members, "id").select("cluster", "n", "prefix")
+    postings = int(sets.agg(F.sum(F.length("prefix"))).first()[0] or 0) // 8
+    met = meeting_clusters(listed, postings, percent).join(side("a"), "a", "left").join(side("b"), "b", "left")
+    met = stored(spark, met.select("a", "b", (closest - reach).alias("floor")), "meeting-clusters")
+    met = stored(spark, possible_pairs(met, sets), "cluster-pairs")
     compared = stored(spark, count_overlaps(met, texts).join(met, ["a", "b"]), "cluster-overlaps")
 
     apart = compared.where(~linked & (F.col("shared") / F.col("total") >= F.col("floor") - SLACK) & (F.col("floor") < closest))
@@ -325,8 +350,8 @@ def jaccard_components(
     two = members.select(F.col("cluster").alias("b"), F.col("id").alias("y"), F.col("far").alias("far_y"))
     between = apart.join(one, "a").join(two, "b").where("x <> a or y <> b")
     between = between.where(F.expr(f"shared / total >= {closest} - far_x - far_y - {SLACK}"))
-    between = between.select(F.col("x").alias("a"), F.col("y").alias("b"), F.lit(closest).alias("floor"))
-    rest = count_overlaps(possible_pairs(between, distinct), texts).where(linked)
+    between = stored(spark, between.select(F.col("x").alias("a"), F.col("y").alias("b"), F.lit(closest).alias("floor")), "member-pairs")
+    rest = count_overlaps(stored(spark, possible_pairs(between, sets), "possible-members"), texts).where(linked)
 
     links = stars.select("a", "b").unionAll(compared.where(linked).select("a", "b")).unionAll(rest.select("a", "b"))
     found = connected_components(spark, links).withColumnRenamed("id", "first")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.llm.byte_text import RUN_BYTES, PrefixHashes, least_in_windows, mix, text_runs
-from centrum.llm.components import stored
+from centrum.llm.components import maybe_among, stored
 from centrum.sources.tables import table
 
 LENGTH = 400
@@ -194,7 +194,8 @@ def repeated_stretches(texts: DataFrame, length: int = LENGTH, anchor: int = ANC
     whole = found.where("not mixed").select("id", "first", "last").unionAll(whole.select("id", "first", "last"))
 
     wanted = kinds.groupBy("r.id").agg(F.collect_list(F.struct("anchor_hash", "r.at", "r.first", "r.last")).alias("cuts"))
-    cut = texts.join(wanted, "id").select("id", F.encode("text", "UTF-8").alias("bytes"), F.explode("cuts").alias("c"))
+    some = maybe_among(texts, wanted.select("id")).where("maybe")
+    cut = some.join(wanted, "id").select("id", F.encode("text", "UTF-8").alias("bytes"), F.explode("cuts").alias("c"))
     cut = cut.select("id", "c.*", F.expr(f"substring(bytes, int(c.first) + 1, int(c.last - c.first) + {length})").alias("context"))
     slices = max(1, kinds.count() >> 15)
     part = cut.groupBy(F.pmod(F.xxhash64("anchor_hash"), F.lit(slices)).alias("slice")).applyInPandas(
@@ -215,6 +216,10 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     spans = repeated_stretches(texts.where(F.octet_length("text") >= length), length)
     spans = spans.groupBy("id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    spans = stored(docs.sparkSession, spans, "repeated-spans")
+    marked = maybe_among(texts, spans.select("id"))
+    untouched = marked.where("not maybe").select("id", "text", *(F.lit(None).cast("array<long>").alias(c) for c in ("first", "last")))
+    touched = marked.where("maybe").join(spans, "id", "left").select("id", "text", "first", "last")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,7 +249,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             )
 
     schema = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(spans, "id", "left").select("id", "text", "first", "last").mapInArrow(cut, schema)
+    return untouched.unionAll(touched).mapInArrow(cut, schema)
 
 
 def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
