@@ -23,12 +23,18 @@ SHARE = 0.15
 
 
 def choose_pivots(vectors: DataFrame, n: int = PIVOTS) -> np.ndarray:
-    """Up to n different vectors out of the SAMPLE rows with the smallest hashes of their ids, as unit vectors."""
+    """Up to n unit vectors of different directions, out of the SAMPLE rows with the smallest hashes of their ids."""
     rows = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["vector"]
     found = matrix(rows, int(rows.map(len).max()) if len(rows) else 1)
-    _, first = np.unique(found, axis=0, return_index=True)
-    found = found[np.sort(first)[:n]]
-    return found / np.linalg.norm(found, axis=1, keepdims=True)
+    found = found / np.linalg.norm(found, axis=1, keepdims=True)
+    chosen: list[int] = []
+    for most in (0.7, 1 - 1e-9):  # pivots close to each other tell little, so they come second
+        like = (found @ found[chosen].T).max(axis=1, initial=-1)
+        for i in range(len(found)):
+            if len(chosen) < n and like[i] < most:
+                chosen.append(i)
+                like = np.maximum(like, found @ found[i])
+    return found[chosen]
 
 
 def pivot_search(pivots: np.ndarray, places: int, share: float, k: int) -> Search:
@@ -57,7 +63,9 @@ def pivot_search(pivots: np.ndarray, places: int, share: float, k: int) -> Searc
             for at, pivot in enumerate(own):
                 file = slice(files[pivot], files[pivot + 1])
                 agreement[posted[file]] += places - np.maximum(place[file], at)
-            near = np.argpartition(-agreement, wanted - 1)[:wanted]
+            # all near copies of a query agree with it closely, however many there are
+            cut = min(np.partition(agreement, -wanted)[-wanted], places * (places + 1) // 4)
+            near = np.flatnonzero(agreement >= cut)
             cosine = (distinct[near] @ vector) / (norms[near] * norm)
             best = np.argsort(-cosine, kind="stable")[: 2 * k + 2]
             some = [ids[members[begin[e] : min(begin[e] + k + 1, begin[e + 1])]] for e in near[best]]
