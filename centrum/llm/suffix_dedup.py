@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from centrum.llm.byte_text import RUN_BYTES, PrefixHashes, least_in_windows, mix, text_runs
 from centrum.llm.components import maybe_among, stored
@@ -273,7 +274,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(kept: pd.Series) -> pd.Series:
     """Bytes as text, without characters that were cut."""
     return kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
