@@ -22,7 +22,7 @@ INF = float("inf")
 # Above this many centroid coordinates the unrolled distance code grows past
 # the JVM's method-size limit for generated code, so the higher-order
 # (lambda) form is used instead.
-UNROLL_LIMIT = 256
+UNROLL_LIMIT = 64
 
 Centroids = Sequence[tuple[int, Sequence[float]]]
 
@@ -120,7 +120,7 @@ def candidates(features: Coords, centroids: Centroids) -> Column:
     latter gives smaller generated code for wide centroid sets.
     """
     dims = sum(len(v) for _, v in centroids)
-    if dims <= UNROLL_LIMIT or not isinstance(features, Column):
+    if dims <= UNROLL_LIMIT:
         return F.array(
             *[
                 F.struct(
@@ -130,7 +130,7 @@ def candidates(features: Coords, centroids: Centroids) -> Column:
                 for cid, vec in centroids
             ]
         )
-    return candidates_of(features, centroid_literal(centroids))
+    return candidates_of(features if isinstance(features, Column) else F.array(*features), centroid_literal(centroids))
 
 
 def candidates_of(features: Column, centroid_array: Column) -> Column:

@@ -26,19 +26,16 @@ def attach_labels(
     """Add each member's true label, failing the job on a member truth lacks.
 
     ``truth`` holds ``on`` and ``label`` with ``on`` unique; the label may be
-    null.  The check is an expression on the joined row, so the failure is
-    raised by the task that meets the unknown member.
+    null.  The check is a filter, so it runs whichever columns are read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     t = truth.select(*keys, "label", F.lit(True).alias("_known"))
     joined = members.join(t, keys, "left")
-    label = F.col("label")
     if fail_missing:
         what = F.concat_ws(" ", *[F.col(k).cast("string") for k in keys])
-        label = F.when(
-            F.col("_known").isNull(), F.raise_error(F.concat(F.lit("member has no truth row: "), what))
-        ).otherwise(F.col("label"))
-    return joined.withColumn("label", label).drop("_known")
+        unknown = F.raise_error(F.concat(F.lit("member has no truth row: "), what)).cast("boolean")
+        joined = joined.where(F.when(F.col("_known").isNull(), unknown).otherwise(True))
+    return joined.drop("_known")
 
 
 def label_sizes(truth: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

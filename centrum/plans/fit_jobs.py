@@ -9,6 +9,7 @@ assignments, scores) stays a distributed plan over the persisted points.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +47,7 @@ def _fit_frame(spark: SparkSession, res: km.KMeansResult) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42, max_iter: int = 300) -> DataFrame:
     """k-means over all current valid measurements until every centroid is still."""
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     try:
         res = km.lloyd(pts, km.sample_seeds(pts, k, seed), max_iter=max_iter, tol=1e-9, stop="all")
     finally:
@@ -56,7 +57,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42, m
 
 def kmeans_fit_reference_rule(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """k-means under the early-stop rule: stop once any single centroid moves < 1e-15."""
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     try:
         res = km.lloyd(pts, km.sample_seeds(pts, k, seed), max_iter=300, tol=1e-15, stop="any")
     finally:
@@ -71,7 +72,7 @@ def kmeans_fit_predict(spark: SparkSession, data_dir: str, start_set: str = "sta
     labelled table is never gathered.
     """
     init = _start_set(spark, data_dir, start_set)
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     res = km.lloyd(pts, {km.SINGLE: init}, max_iter=max_iter, tol=1e-9, stop="all", final_sizes=False)
     # The returned plan re-reads the source; the persisted copy is released.
     pts.unpersist()
@@ -83,7 +84,7 @@ def fit_summary(
 ) -> DataFrame:
     """Passes, convergence, surviving k and wall time of a fit; also writes the run report."""
     init = _start_set(spark, data_dir, start_set)
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     try:
         res = km.lloyd(pts, {km.SINGLE: init}, max_iter=max_iter, tol=1e-9, stop="all", final_sizes=False)
     finally:
@@ -134,7 +135,7 @@ def kmeans_pass_history(
     """Every pass of a fit: centroids after the pass, sizes and shifts, appended as it runs."""
     init = _start_set(spark, data_dir, start_set)
     path = history_dir or sinks.new_output_dir(spark, "kmeans_history")
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     try:
         km.lloyd(
             pts, {km.SINGLE: init}, max_iter=max_iter, tol=1e-9, stop="all",
@@ -163,8 +164,10 @@ def resume_fit(
     try:
         saved = spark.read.schema(HISTORY_SCHEMA).parquet(state_dir)
         last = saved.agg(F.max("pass")).collect()[0][0]
-    except Exception:  # no saved pass yet
-        last = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None  # no saved pass yet
     if last is not None:
         rows = saved.where(F.col("pass") == last).collect()
         start = int(last)
@@ -198,7 +201,7 @@ def kmeans_resume(
     """
     init = _start_set(spark, data_dir, start_set)
     path = state_dir or sinks.new_output_dir(spark, "kmeans_state")
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     try:
         resume_fit(spark, pts, init, path, max_iter, stop_after=interrupt_after)
         res = resume_fit(spark, pts, init, path, max_iter)
@@ -215,7 +218,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9), seed: int
     is still running, in one job.
     """
     ks = list(ks)
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     try:
         order = km.sample_seeds(pts, max(ks), seed)[km.SINGLE]
         init = {k: order[:k] for k in ks}
@@ -230,7 +233,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9), seed: int
 def kmeans_best_of_seeds(spark: SparkSession, data_dir: str, seeds=range(1, 6), k: int = 3, max_iter: int = 20) -> DataFrame:
     """Fits from several seeds side by side; keep the one with least squared error."""
     seeds = list(seeds)
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     try:
         # Seeds for all seed values in one job: a top-k per seed value.
         per_seed = pts.select(F.explode(F.array(*[F.lit(s) for s in seeds])).alias("_seed"), "point_id", "features")
@@ -255,7 +258,7 @@ def kmeans_vectors(
     vecs = table(spark, data_dir, "point_vectors").select("vec_id", "features")
     valid, rejected = asg.split_valid(vecs, 12)
     sinks.write_table(rejected.select("vec_id", "reason"), rejected_dir or sinks.new_output_dir(spark, "rejected_vectors"))
-    pts = km.persist_points(valid)
+    pts = km.persist_points(valid, dim=12)
     try:
         res = km.lloyd(pts, km.sample_seeds(pts, k, seed, id_col="vec_id"), max_iter=max_iter, tol=1e-9, stop="all")
     finally:
@@ -264,7 +267,7 @@ def kmeans_vectors(
 
 
 def _per_dataset_fit(spark: SparkSession, data_dir: str, k: int, max_iter: int, extra=()):
-    pts = km.persist_points(_points(spark, data_dir, extra=["dataset", *extra]))
+    pts = km.persist_points(_points(spark, data_dir, extra=["dataset", *extra]), dim=4)
     seeds = km.sample_seeds(pts, k, 42, group_col="dataset")
     res = km.lloyd(pts, seeds, max_iter=max_iter, tol=1e-9, stop="all", group_col="dataset")
     return pts, res
@@ -315,7 +318,7 @@ def cluster_and_score_table(spark: SparkSession, data_dir: str, k: int = 6, max_
     order, run the passes, assign against the final centroids, then score
     with one aggregate and two small joins.
     """
-    pts = km.persist_points(_points(spark, data_dir, extra=["label"]))
+    pts = km.persist_points(_points(spark, data_dir, extra=["label"]), dim=4)
     try:
         res = km.lloyd(pts, km.sample_seeds(pts, k, 42), max_iter=max_iter, tol=1e-9, stop="all", final_sizes=False)
         assigned = km.assign(pts, res.centroids)
@@ -344,7 +347,7 @@ def _line_points(spark: SparkSession, data_dir: str, labeled: bool) -> DataFrame
 def refit_from_seed_file(spark: SparkSession, data_dir: str, start_set: str = "start-00", max_iter: int = 100) -> DataFrame:
     """Re-run k-means from a saved seed file over the labelled lines and score the clusters."""
     init = _start_set(spark, data_dir, start_set)
-    pts = km.persist_points(_line_points(spark, data_dir, labeled=True))
+    pts = km.persist_points(_line_points(spark, data_dir, labeled=True), dim=4)
     try:
         res = km.lloyd(pts, {km.SINGLE: init}, max_iter=max_iter, tol=1e-9, stop="all", final_sizes=False)
         assigned = km.assign(pts, res.centroids)
@@ -375,7 +378,7 @@ def kmeans_text_job(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
     sinks.write_table(
         st.where(F.col("status") != "ok").select("line_id", F.col("status").alias("reason")), f"{root}/quarantine"
     )
-    pts = km.persist_points(st.where(F.col("status") == "ok").select("line_id", "features"))
+    pts = km.persist_points(st.where(F.col("status") == "ok").select("line_id", "features"), dim=4)
     try:
         seeds = km.sample_seeds(pts, k, seed, id_col="line_id")
         seed_frame = spark.createDataFrame(
@@ -421,7 +424,7 @@ def cluster_label_classifier(spark: SparkSession, data_dir: str, k: int = 6, max
 
 
 def _classifier(spark: SparkSession, data_dir: str, k: int, max_iter: int, holdout: int):
-    pts = km.persist_points(_points(spark, data_dir, extra=["label"]))
+    pts = km.persist_points(_points(spark, data_dir, extra=["label"]), dim=4)
     train = pts.where((F.col("point_id") % holdout != 0) & F.col("label").isNotNull())
     res = km.lloyd(train, km.sample_seeds(train, k, 42), max_iter=max_iter, tol=1e-9, stop="all", final_sizes=False)
     model = res.single()
@@ -455,7 +458,7 @@ def register_model(
     Earlier rows of the same model id are replaced; all other models pass
     through unchanged, so running the job twice gives the same table.
     """
-    pts = km.persist_points(_points(spark, data_dir))
+    pts = km.persist_points(_points(spark, data_dir), dim=4)
     try:
         res = km.lloyd(pts, km.sample_seeds(pts, k, 42), max_iter=max_iter, tol=1e-9, stop="all", final_sizes=False)
     finally:

@@ -283,13 +283,15 @@ def pass_stats(
     group_col: str | None = None,
     shared: bool = False,
     with_sse: bool = False,
-) -> dict[Group, dict[int, tuple[int, list[float], float]]]:
-    """One assignment plus one grouped aggregate: size, sum vector (and SSE) per cluster."""
+) -> dict[Group, dict[int, tuple[int, list[float], float, tuple]]]:
+    """One assignment plus one grouped aggregate: size, sum vector, SSE if asked for, and a checksum of the members per cluster."""
     assigned = assign(points, centroids, group_col, shared, keep_coords=True)
     gcol = "_fit" if shared else group_col
     keys = [gcol, "cluster_id"] if gcol else ["cluster_id"]
     xs = coords(points)
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(xs[i]).alias(f"_s{i}") for i in range(dim)]
+    own = F.xxhash64(*[xs[i] for i in range(dim)])
+    aggs += [F.bit_xor(own).alias("_xor"), F.sum(F.shiftrightunsigned(own, 40)).alias("_mark")]
     if with_sse:
         aggs.append(F.sum(F.col("distance") * F.col("distance")).alias("_sse"))
     rows = assigned.groupBy(*keys).agg(*aggs).collect()
@@ -300,6 +302,7 @@ def pass_stats(
             int(r["_n"]),
             [float(r[f"_s{i}"]) for i in range(dim)],
             float(r["_sse"]) if with_sse and r["_sse"] is not None else 0.0,
+            (int(r["_n"]), r["_xor"], r["_mark"]),
         )
     return out
 
@@ -343,6 +346,9 @@ def lloyd(
     converged = {g: False for g in state}
     active = {g for g in state if state[g]}
     passes_run = 0
+    # Sums added in another order differ in their last bits.  A cluster whose
+    # members have not changed keeps its centroid, so that its shift is exactly 0.
+    members: dict[tuple[Group, int], tuple] = {}
     while active:
         if stop_after is not None and passes_run >= stop_after:
             break
@@ -358,8 +364,9 @@ def lloyd(
             new: CentroidMap = {}
             sizes: dict[int, int] = {}
             shifts: dict[int, float] = {}
-            for cid, (n, sums, _) in stats.get(g, {}).items():
-                centre = [s / n for s in sums]
+            for cid, (n, sums, _, mark) in stats.get(g, {}).items():
+                centre = old[cid] if members.get((g, cid)) == mark else [s / n for s in sums]
+                members[g, cid] = mark
                 new[cid] = centre
                 sizes[cid] = n
                 shifts[cid] = python_distance(centre, old[cid])

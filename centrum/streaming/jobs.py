@@ -4,11 +4,9 @@ Every job reads its table as a file stream, keeps its progress in a
 checkpoint folder and writes to sinks that tolerate a replayed batch, so a
 restart neither loses nor repeats rows:
 
-* append-only results go to Spark's file sink, which commits each batch
-  once through its own metadata log;
-* results that are updated in place are written by ``foreachBatch`` into a
-  folder per batch id, replacing that folder if the batch is replayed, and
-  read as "latest version per key".
+every result is written by ``foreachBatch`` into a folder per batch id, which
+a replayed batch replaces.  Append-only tables hold each row once; results
+that are updated in place are read as "latest version per key".
 
 ``run_once`` drives a query with the available-now trigger: it processes
 everything present and stops, which is how the jobs run on a schedule and
@@ -17,13 +15,9 @@ in tests.  The same queries run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from centrum.functions.vectors import Centroids, all_finite, nearest
 from centrum.sources import sinks
@@ -70,39 +64,56 @@ def _model(spark: SparkSession, data_dir: str, model_id: str) -> Centroids:
     return model_centroids(table(spark, data_dir, "centroid_sets"), model_id)
 
 
+VERSION_SCHEMA = "point_id BIGINT, ingested_at TIMESTAMP, cluster_id INT, distance DOUBLE, recorded_at TIMESTAMP, batch BIGINT, day DATE"
+
+
+def append_new_versions(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append the batch's versions (point_id, ingested_at) that no other batch has written to the table at ``path``.
+
+    The table is partitioned by batch, then by day of ingestion, so only the
+    days that occur in the batch are read, however late they arrive.  A
+    replayed batch leaves itself out of the comparison and replaces its own
+    folder.  Rows without a key are left out.
+    """
+    keys = ["point_id", "ingested_at"]
+    new = batch.dropna(subset=keys).dropDuplicates(keys).withColumn("day", F.to_date("ingested_at"))
+    new.persist()
+    try:
+        days = [r.day for r in new.select("day").distinct().collect()]
+        spark.createDataFrame([], VERSION_SCHEMA).drop("batch", "day").write.mode("ignore").parquet(f"{path}/batch=-1/day=1970-01-01")
+        earlier = spark.read.schema(VERSION_SCHEMA).parquet(path).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
+        new = new.join(earlier.select(*keys), keys, "left_anti")
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
+    finally:
+        new.unpersist()
+
+
 def stream_assign_points(
     spark: SparkSession,
     data_dir: str,
     model_id: str = "m-4d-00",
     root: str | None = None,
-    dedupe_delay: str = "7 days",
     max_files: int | None = None,
 ) -> DataFrame:
     """Assign each delivered measurement version as it arrives; one row per version.
 
-    Repeated deliveries of a version are dropped with a watermark on
-    ``ingested_at`` so the de-duplication state stays bounded; the file sink
-    and the checkpoint make the output exactly-once across restarts.
+    Repeated deliveries are found by comparing each batch with the sink, so
+    the result is the same in whatever order files arrive, and across restarts.
     """
     root = root or sinks.new_output_dir(spark, "stream_assign_points")
     cents = _model(spark, data_dir, model_id)
     stream = stream_table(spark, data_dir, "measurements", max_files).select("point_id", "ingested_at", *DIMS)
-    out = (
-        _assigned_versions(stream, cents)
-        .withWatermark("ingested_at", dedupe_delay)
-        .dropDuplicates(["point_id", "ingested_at"])
-        .select("point_id", "ingested_at", "cluster_id", "distance")
-    )
     q = (
-        out.writeStream.format("parquet")
-        .option("path", f"{root}/sink")
+        _assigned_versions(stream, cents)
+        .drop(*DIMS)
+        .writeStream.foreachBatch(lambda batch, i: append_new_versions(spark, batch, i, f"{root}/sink"))
         .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     run_once(q)
-    return spark.read.parquet(f"{root}/sink")
+    sink = spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/sink")
+    return sink.select("point_id", "ingested_at", "cluster_id", "distance")
 
 
 def stream_line_status(
@@ -145,42 +156,45 @@ def stream_windowed_cluster_sizes(
     """Daily specimen counts per cluster by measurement time, late deliveries left out.
 
     A version delivered more than ``lateness`` after it was measured is late
-    and ignored.  The event-time watermark on ``recorded_at`` bounds the
-    window and de-duplication state; windows are emitted as they change and
-    the sink keeps the latest count per (window, cluster), final once the
-    watermark has passed the window.
+    and ignored; nothing else makes it late, whatever the order of files.
+    Each batch adds its new versions to a table and writes the counts of the
+    windows they touch to ``updates``.  A window closes once a row ingested
+    more than ``lateness`` after its end has arrived; its counts then go to
+    ``closed``, and again if a version still arrives for it.
     """
     root = root or sinks.new_output_dir(spark, "stream_window_sizes")
     cents = _model(spark, data_dir, model_id)
     stream = stream_table(spark, data_dir, "measurements", max_files).select("point_id", "ingested_at", "recorded_at", *DIMS)
-    on_time = stream.where(F.col("ingested_at") <= F.col("recorded_at") + F.expr(f"INTERVAL {lateness}"))
-    versions = (
-        _assigned_versions(on_time, cents)
-        .withWatermark("recorded_at", lateness)
-        .dropDuplicates(["point_id", "ingested_at", "recorded_at"])
-    )
-    counts = versions.groupBy(F.window("recorded_at", "1 day").alias("w"), "cluster_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    late = F.expr(f"INTERVAL {lateness}")
+    clock_schema = "latest TIMESTAMP, batch BIGINT"
+    count_schema = "window_start TIMESTAMP, cluster_id INT, n BIGINT, batch BIGINT"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), "cluster_id", "n", F.lit(batch_id).alias("batch_id")).write.mode(
-            "overwrite"
-        ).parquet(f"{root}/updates/batch={batch_id}")
+        on_time = _assigned_versions(batch.where(F.col("ingested_at") <= F.col("recorded_at") + late), cents)
+        append_new_versions(spark, on_time.drop(*DIMS), batch_id, f"{root}/versions")
+        batch.agg(F.max("ingested_at").alias("latest")).write.mode("overwrite").parquet(f"{root}/clock/batch={batch_id}")
+        added = spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/versions").where(F.col("batch") == batch_id)
+        window = F.window("recorded_at", "1 day").start.alias("window_start")
+        added = added.groupBy(window, "cluster_id").agg(F.count("*").alias("n"))
+        added.write.mode("overwrite").parquet(f"{root}/added/batch={batch_id}")
+        all_added = spark.read.schema(count_schema).parquet(f"{root}/added").where(F.col("batch") <= batch_id)
+        counts = all_added.groupBy("window_start", "cluster_id").agg(F.sum("n").alias("n"), F.max("batch").alias("touched"))
+        counts.where(F.col("touched") == batch_id).drop("touched").write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
+        clock = spark.read.schema(clock_schema).parquet(f"{root}/clock")
+        now, before = (clock.where(c).agg(F.max("latest")).first()[0] for c in (F.col("batch") <= batch_id, F.col("batch") < batch_id))
+        past = lambda t: F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 DAY") + late < F.lit(t).cast("timestamp"), F.lit(False))
+        closed = counts.where(past(now) & (~past(before) | (F.col("touched") == batch_id)))
+        closed.drop("touched").write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
 
     q = (
-        counts.writeStream.foreachBatch(write)
-        .outputMode("update")
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_once(q)
-    updates = spark.read.schema("window_start TIMESTAMP, cluster_id INT, n BIGINT, batch_id BIGINT").parquet(
-        f"{root}/updates"
-    )
-    latest = updates.groupBy("window_start", "cluster_id").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.where(F.col("n") > 0)
+    updates = spark.read.schema(count_schema).parquet(f"{root}/updates")
+    return updates.groupBy("window_start", "cluster_id").agg(F.max_by("n", "batch").alias("n"))
 
 
 def stream_upsert_assignments(
@@ -226,93 +240,34 @@ def membership_table(spark: SparkSession, changes_path: str) -> DataFrame:
     return latest.select("point_id", F.col("v.cluster_id").alias("cluster_id"), F.col("v.ingested_at").alias("ingested_at"))
 
 
-COUNT_STATE = "ingested_at TIMESTAMP, cluster_id INT, label STRING, counted BOOLEAN"
-DELTA_SCHEMA = "cluster_id INT, label STRING, delta BIGINT"
-
-
-def _count_deltas_function():
-    """The per-point state update, built as a closure.
-
-    A closure is pickled by value, so executors run it without the library
-    being installed on them.
-    """
-
-    def _count_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per point: replace the previous current version's count by the new one's.
-
-        The state holds the point's current version (ingested_at, cluster, label,
-        whether it was counted).  A newer version emits -1 for the old cell and
-        +1 for the new cell; an older or equal version changes nothing.
-        """
-        # Only the newest row is kept while the Arrow batches stream past, so
-        # a point delivered many times never sits in memory as a whole.
-        newest = None
-        for rows in batches:
-            if len(rows) == 0:
-                continue
-            top = rows.loc[rows["ingested_at"].idxmax()]
-            if newest is None or top["ingested_at"] > newest["ingested_at"]:
-                newest = top
-        if newest is None:
-            return
-        out = []
-        if state.exists:
-            old_ts, old_cluster, old_label, old_counted = state.get
-            if pd.Timestamp(newest["ingested_at"]) <= pd.Timestamp(old_ts):
-                return
-            if old_counted:
-                out.append((old_cluster, old_label, -1))
-        counted = bool(newest["valid"]) and newest["label"] is not None and not pd.isna(newest["label"])
-        cluster = int(newest["cluster_id"]) if counted else None
-        label = newest["label"] if counted else None
-        if counted:
-            out.append((cluster, label, 1))
-        state.update((newest["ingested_at"].to_pydatetime(), cluster, label, counted))
-        if out:
-            yield pd.DataFrame(out, columns=["cluster_id", "label", "delta"])
-
-    return _count_deltas
-
-
 def stream_cluster_label_counts(
     spark: SparkSession, data_dir: str, model_id: str = "m-4d-00", root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Live cluster-by-label counts of the current measurements under a saved model.
 
-    The per-point state lives in the streaming state store
-    (``applyInPandasWithState``, Arrow batches per group); it turns each
-    correction into a -1/+1 pair of count changes.  A point that is delivered
-    once costs one state row; the counts table itself is clusters x labels.  Each batch's changes are summed per cell and kept by
-    batch id; the live table is the sum of all changes per cell.
+    A streaming aggregate keeps each point's newest version, valid or not,
+    and writes the points it changed by batch id.  The counts are taken over
+    the newest change of every point, so a correction moves its point.
     """
     root = root or sinks.new_output_dir(spark, "stream_label_counts")
     cents = _model(spark, data_dir, model_id)
     stream = stream_table(spark, data_dir, "measurements", max_files).select("point_id", "ingested_at", "label", *DIMS)
-    ok = all_finite(*[F.col(c) for c in DIMS])
-    a = nearest(features_col(), cents)
-    versions = stream.select(
-        "point_id",
-        "ingested_at",
-        "label",
-        ok.alias("valid"),
-        F.when(ok, a["cluster_id"]).alias("cluster_id"),
-    )
-    deltas = versions.groupBy("point_id").applyInPandasWithState(
-        _count_deltas_function(), DELTA_SCHEMA, COUNT_STATE, "append", "NoTimeout"
-    )
+    cluster = F.when(all_finite(*[F.col(c) for c in DIMS]), nearest(features_col(), cents)["cluster_id"])
+    version = F.struct("ingested_at", cluster.alias("cluster_id"), "label")
+    newest = stream.groupBy("point_id").agg(F.max_by(version, "ingested_at").alias("v")).select("point_id", "v.*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("cluster_id", "label").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(
-            f"{root}/deltas/batch={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
 
     q = (
-        deltas.writeStream.foreachBatch(write)
-        .outputMode("append")
+        newest.writeStream.foreachBatch(write)
+        .outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_once(q)
-    d = spark.read.schema("cluster_id INT, label STRING, delta BIGINT, batch BIGINT").parquet(f"{root}/deltas")
-    return d.groupBy("cluster_id", "label").agg(F.sum("delta").alias("n")).where(F.col("n") > 0)
+    schema = "point_id BIGINT, ingested_at TIMESTAMP, cluster_id INT, label STRING, batch BIGINT"
+    changes = spark.read.schema(schema).parquet(f"{root}/changes")
+    current = changes.groupBy("point_id").agg(F.max_by(F.struct("cluster_id", "label"), "ingested_at").alias("v")).select("v.*")
+    return current.dropna().groupBy("cluster_id", "label").agg(F.count("*").alias("n"))

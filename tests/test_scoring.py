@@ -54,7 +54,7 @@ def test_unknown_member_fails(spark):
     members = spark.createDataFrame([(1, 0), (7, 0)], "point_id BIGINT, cluster_id INT")
     truth = spark.createDataFrame([(1, "a")], "point_id BIGINT, label STRING")
     with pytest.raises(Exception):
-        ev.attach_labels(members, truth).collect()
+        ev.attach_labels(members, truth).count()
 
 
 def test_compare_renumbered_clusterings(spark):

@@ -53,6 +53,25 @@ def test_assign_points_one_row_per_version(spark, feed, tmp_path):
     assert again.count() == df.count()
 
 
+def test_results_do_not_depend_on_the_order_of_files(spark, feed, tmp_path):
+    data, con = feed
+    back = str(tmp_path / "back")
+    os.makedirs(os.path.join(back, "measurements.parquet"))
+    shutil.copy(os.path.join(data, "centroid_sets.parquet"), back)
+    m = spark.read.parquet(os.path.join(data, "measurements.parquet"))
+    files = sorted(m.inputFiles(), key=lambda f: spark.read.parquet(f).agg(F.max("ingested_at")).first()[0], reverse=True)
+    for i, f in enumerate(files):  # newest rows get the oldest file time, so they are delivered first
+        to = os.path.join(back, "measurements.parquet", f"part-{i}.parquet")
+        shutil.copy(f.removeprefix("file://"), to)
+        os.utime(to, (1_700_000_000 + 60 * i,) * 2)
+    for job in (sj.stream_assign_points, sj.stream_windowed_cluster_sizes, sj.stream_cluster_label_counts):
+        root = str(tmp_path / job.__name__)
+        for _ in range(2):  # a restart adds nothing
+            assert_same(job(spark, back, root=root, max_files=1), con, sql(job.__name__))
+    closed = spark.read.parquet(str(tmp_path / "stream_windowed_cluster_sizes" / "closed"))
+    assert closed.count() > 0
+
+
 def test_upsert_holds_newest_valid_version(spark, feed, tmp_path):
     data, con = feed
     root = str(tmp_path / "upsert")
