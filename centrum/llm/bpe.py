@@ -178,8 +178,8 @@ def read_vocabulary(spark: SparkSession, folder: str | None = None, name: str =
         return spark.sparkContext.broadcast(f.read())
 
 
-def text_parts(batches: Iterator[pa.RecordBatch], most: int = 1 << 25) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """(ids, texts) of rows of (id, text), at most 32 MB or one text at a time."""
+def text_parts(batches: Iterator[pa.RecordBatch], most: int = 1 << 24) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """(ids, texts) of rows of (id, text), at most 16 MB or one text at a time."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         i = 0

@@ -54,7 +54,7 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, data, offsets in text_runs(batch.column(0)):
                 seen.append(word_shingles(data, offsets, hashes, WORDS)[0])
-                if sum(map(len, seen)) > 1 << 22:
+                if sum(map(len, seen)) > 1 << 21:
                     yield out()
         if seen:
             yield out()
@@ -244,7 +244,7 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
 
     Entries travel as packed arrays, one row per task and slice of the index.
     """
-    slices = max(1, postings >> 20)
+    slices = max(1, postings >> 19)
     entry = np.dtype([("shingle", "u8"), ("cluster", "i8"), ("least", "i4"), ("most", "i4"), ("ahead", "i4")])
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
@@ -277,7 +277,7 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
                 rows["shingle"], rows["cluster"], rows["least"], rows["most"] = shingles, cluster, n, n
                 rows["ahead"] = n - 1 - np.arange(len(shingles))
                 held.append(rows)
-            if sum(map(len, held)) > 1 << 20:
+            if sum(map(len, held)) > 1 << 19:
                 yield out()
         if held:
             yield out()
