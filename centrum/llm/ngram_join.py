@@ -6,8 +6,8 @@ The join skips work by relations between sets:
   a cluster around that set, their leader, once their similarity is counted.
 * Every set lists its rarest shingles (as many as a similar set can't avoid)
   in an index.  Each index list holds one entry per cluster, ordered by set
-  size and cut into blocks; block pairs whose sizes or positions rule out a
-  link are skipped as a whole.
+  size and cut into blocks; block pairs whose sizes rule out a link are
+  skipped as a whole, and then pairs that share too few lists.
 * Two clusters that meet in a list are compared by their leaders.  The
   answer decides for all their members: leaders that link join both
   clusters, leaders farther apart than the members' own distances allow rule
@@ -191,15 +191,14 @@ def tally(rows: list[np.ndarray]) -> np.ndarray:
 
 
 def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.ndarray]:
-    """Pairs of clusters that share index lists and whose sizes and positions allow a link.
+    """Pairs of clusters that share index lists and whose sizes allow a link.
 
     Yields rows of two clusters, the number of lists shared and how many they must share for a link.
-    ``f`` holds one entry per row: shingle, cluster, least and most set size
-    and the most shingles that follow.  Lists are cut into blocks; a pair of
+    ``f`` holds one entry per row: shingle, cluster, least and most set size.  Lists are cut into blocks; a pair of
     blocks is skipped by their joint bounds before any entries are paired.
     """
     f = f.sort_values(["shingle", "least", "cluster"], kind="stable")
-    token, cluster, least, most, ahead = (f[c].to_numpy() for c in ("shingle", "cluster", "least", "most", "ahead"))
+    token, cluster, least, most = (f[c].to_numpy() for c in ("shingle", "cluster", "least", "most"))
     start = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
     length = np.diff(np.r_[start, len(token)])
     start, length = start[length > 1], length[length > 1]
@@ -211,18 +210,14 @@ def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.nd
     left = np.repeat(np.cumsum(per), per) - np.arange(per.sum())
     # reduceat over [first, first + held): the odd entries of the result are the gaps
     cuts = np.c_[first, first + held].ravel()
-    low, high, more = (
-        how.reduceat(np.r_[x, x[-1]], cuts)[::2] for how, x in ((np.minimum, least), (np.maximum, most), (np.maximum, ahead))
-    )
+    low, high = (how.reduceat(np.r_[x, x[-1]], cuts)[::2] for how, x in ((np.minimum, least), (np.maximum, most)))
 
-    def allowed(i: np.ndarray, j: np.ndarray, low: np.ndarray, high: np.ndarray, more: np.ndarray) -> np.ndarray:
-        shared = np.minimum(more[i], more[j]) + 1
-        fits = (100 * high[i] >= percent * low[j]) & (100 * high[j] >= percent * low[i])
-        return fits & ((100 + percent) * shared >= percent * (low[i] + low[j]))
+    def allowed(i: np.ndarray, j: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return (100 * high[i] >= percent * low[j]) & (100 * high[j] >= percent * low[i])
 
     for step in range(int(per.max())):
         i = np.flatnonzero(left > step)
-        i = i[allowed(i, i + step, low, high, more)]
+        i = i[allowed(i, i + step, low, high)]
         for part in np.array_split(i, max(1, len(i) * block // (1 << 14))):
             counts = held[part] * held[part + step]
             pair = expand(np.zeros_like(part), counts)
@@ -230,7 +225,7 @@ def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.nd
             x = np.repeat(first[part], counts) + pair // wide
             y = np.repeat(first[part + step], counts) + pair % wide
             x, y = x[x < y], y[x < y]
-            fine = (cluster[x] != cluster[y]) & allowed(x, y, least, most, ahead)
+            fine = (cluster[x] != cluster[y]) & allowed(x, y, least, most)
             x, y = x[fine], y[fine]
             # beyond its index prefix, the larger set shares less than percent of its size
             beyond = -(-percent * np.maximum(most[x], most[y]) // 100) - 1
@@ -245,7 +240,7 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
     Entries travel as packed arrays, one row per task and slice of the index.
     """
     slices = max(1, postings >> 19)
-    entry = np.dtype([("shingle", "u8"), ("cluster", "i8"), ("least", "i4"), ("most", "i4"), ("ahead", "i4")])
+    entry = np.dtype([("shingle", "u8"), ("cluster", "i8"), ("least", "i4"), ("most", "i4")])
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         """One entry for each shingle and cluster."""
@@ -254,7 +249,7 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
         new = np.r_[True, (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["cluster"][1:] != rows["cluster"][:-1])]
         at = np.flatnonzero(new)
         out = rows[at]
-        for name, how in (("least", np.minimum), ("most", np.maximum), ("ahead", np.maximum)):
+        for name, how in (("least", np.minimum), ("most", np.maximum)):
             out[name] = how.reduceat(rows[name], at)
         return out
 
@@ -275,7 +270,6 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
                 shingles = np.frombuffer(prefix, np.uint64)
                 rows = np.empty(len(shingles), entry)
                 rows["shingle"], rows["cluster"], rows["least"], rows["most"] = shingles, cluster, n, n
-                rows["ahead"] = n - 1 - np.arange(len(shingles))
                 held.append(rows)
             if sum(map(len, held)) > 1 << 19:
                 yield out()

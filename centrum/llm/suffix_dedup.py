@@ -166,7 +166,7 @@ def repeated_windows(f: pd.DataFrame, length: int, anchor: int) -> pd.DataFrame:
         same = np.flatnonzero(key[by[1:]] == key[by[:-1]])
         x, y = has[by[same]], has[by[same + 1]]
         new = ~(found[x, back - 1] & found[y, back - 1]) if back else np.ones(len(x), bool)
-        for some in np.array_split(np.flatnonzero(new | (back % 64 == 0)), 1 + len(x) // 4000):
+        for some in np.array_split(np.flatnonzero(new | (back % 64 == 0)), 1 + len(x) // 2000):
             equal = data[(start[x[some]] - back)[:, None] + window] == data[(start[y[some]] - back)[:, None] + window]
             wrong = np.r_[wrong, some[~equal.all(axis=1)]]
         if len(wrong):
@@ -198,7 +198,7 @@ def repeated_stretches(texts: DataFrame, length: int = LENGTH, anchor: int = ANC
     some = maybe_among(texts, wanted.select("id")).where("maybe")
     cut = some.join(wanted, "id").select("id", F.encode("text", "UTF-8").alias("bytes"), F.explode("cuts").alias("c"))
     cut = cut.select("id", "c.*", F.expr(f"substring(bytes, int(c.first) + 1, int(c.last - c.first) + {length})").alias("context"))
-    slices = max(1, kinds.count() >> 14)
+    slices = max(1, kinds.count() >> 13)
     part = cut.groupBy(F.pmod(F.xxhash64("anchor_hash"), F.lit(slices)).alias("slice")).applyInPandas(
         lambda f: repeated_windows(f, length, anchor), "id long, first long, last long"
     )
