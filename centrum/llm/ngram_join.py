@@ -181,24 +181,26 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def tally(rows: list[np.ndarray]) -> np.ndarray:
-    """One row for each pair in columns 0 and 1, with the sum of column 2 and the least of column 3."""
-    found = np.concatenate([np.zeros((0, 4), np.int64), *rows])
+    """One row for each pair in columns 0 and 1, with the sum of column 2, the least of 3 and the most of 4."""
+    found = np.concatenate([np.zeros((0, 5), np.int64), *rows])
     found = found[np.lexsort((found[:, 1], found[:, 0]))]
     if not len(found):
         return found
     at = np.flatnonzero(np.r_[True, (found[1:, :2] != found[:-1, :2]).any(axis=1)])
-    return np.c_[found[at, :2], np.add.reduceat(found[:, 2], at), np.minimum.reduceat(found[:, 3], at)]
+    hows = (np.add, np.minimum, np.maximum)
+    return np.c_[found[at, :2], *(how.reduceat(found[:, 2 + i], at) for i, how in enumerate(hows))]
 
 
 def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.ndarray]:
     """Pairs of clusters that share index lists and whose sizes allow a link.
 
-    Yields rows of two clusters, the number of lists shared and how many they must share for a link.
-    ``f`` holds one entry per row: shingle, cluster, least and most set size.  Lists are cut into blocks; a pair of
-    blocks is skipped by their joint bounds before any entries are paired.
+    Yields rows of two clusters, the number of lists shared, how many they must share for a link, and whether one of
+    these lists can be the first that linked sets share: both must then hold enough shingles from there on.
+    ``f`` holds one entry per row: shingle, cluster, least and most set size, most shingles left from this one on.
+    Lists are cut into blocks; a pair of blocks is skipped by their joint bounds before any entries are paired.
     """
     f = f.sort_values(["shingle", "least", "cluster"], kind="stable")
-    token, cluster, least, most = (f[c].to_numpy() for c in ("shingle", "cluster", "least", "most"))
+    token, cluster, least, most, ahead = (f[c].to_numpy() for c in ("shingle", "cluster", "least", "most", "ahead"))
     start = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
     length = np.diff(np.r_[start, len(token)])
     start, length = start[length > 1], length[length > 1]
@@ -229,9 +231,10 @@ def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.nd
             x, y = x[fine], y[fine]
             # beyond its index prefix, the larger set shares less than percent of its size
             beyond = -(-percent * np.maximum(most[x], most[y]) // 100) - 1
-            need = -(-percent * (least[x] + least[y]) // (100 + percent)) - beyond
+            enough = -(-percent * (least[x] + least[y]) // (100 + percent))
+            first_shared = np.minimum(ahead[x], ahead[y]) >= enough
             x, y = cluster[x], cluster[y]
-            yield tally([np.c_[np.minimum(x, y), np.maximum(x, y), np.ones_like(x), need]])
+            yield tally([np.c_[np.minimum(x, y), np.maximum(x, y), np.ones_like(x), enough - beyond, first_shared]])
 
 
 def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFrame:
@@ -240,7 +243,7 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
     Entries travel as packed arrays, one row per task and slice of the index.
     """
     slices = max(1, postings >> 19)
-    entry = np.dtype([("shingle", "u8"), ("cluster", "i8"), ("least", "i4"), ("most", "i4")])
+    entry = np.dtype([("shingle", "u8"), ("cluster", "i8"), ("least", "i4"), ("most", "i4"), ("ahead", "i4")])
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         """One entry for each shingle and cluster."""
@@ -249,7 +252,7 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
         new = np.r_[True, (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["cluster"][1:] != rows["cluster"][:-1])]
         at = np.flatnonzero(new)
         out = rows[at]
-        for name, how in (("least", np.minimum), ("most", np.maximum)):
+        for name, how in (("least", np.minimum), ("most", np.maximum), ("ahead", np.maximum)):
             out[name] = how.reduceat(rows[name], at)
         return out
 
@@ -270,6 +273,7 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
                 shingles = np.frombuffer(prefix, np.uint64)
                 rows = np.empty(len(shingles), entry)
                 rows["shingle"], rows["cluster"], rows["least"], rows["most"] = shingles, cluster, n, n
+                rows["ahead"] = n - np.arange(len(shingles))
                 held.append(rows)
             if sum(map(len, held)) > 1 << 19:
                 yield out()
@@ -284,11 +288,12 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
             waiting.append(pairs)
             if sum(map(len, waiting[1:])) > 1 << 20:
                 waiting = [tally(waiting)]
-        return pd.DataFrame(tally(waiting), columns=["a", "b", "shared", "need"])
+        return pd.DataFrame(tally(waiting), columns=["a", "b", "shared", "need", "possible"])
 
     posted = members.select("cluster", "n", "prefix").mapInPandas(post, "slice long, entries binary")
-    met = posted.groupBy("slice").applyInPandas(meet, "a long, b long, shared long, need long")
-    return met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need")).where("shared >= need").select("a", "b")
+    met = posted.groupBy("slice").applyInPandas(meet, "a long, b long, shared long, need long, possible long")
+    met = met.groupBy("a", "b").agg(*(how(c).alias(c) for how, c in ((F.sum, "shared"), (F.min, "need"), (F.max, "possible"))))
+    return met.where("shared >= need and possible = 1").select("a", "b")
 
 
 def jaccard_components(
