@@ -88,19 +88,25 @@ def adjusted_rand_index(a: DataFrame, b: DataFrame, on: str = "point_id") -> Dat
     its denominator is zero.
     """
     joined = a.select(on, F.col("cluster_id").alias("ca")).join(b.select(on, F.col("cluster_id").alias("cb")), on)
-    cells = joined.groupBy("ca", "cb").agg(F.count(F.lit(1)).alias("nij"))
+    return rand_indexes(joined.groupBy("ca", "cb").agg(F.count(F.lit(1)).alias("nij")))
+
+
+def rand_indexes(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Members, Rand index and adjusted Rand index per ``keys`` from contingency cells (keys, ca, cb, nij)."""
 
     def c2(x):
         return x.cast("double") * (x.cast("double") - 1) / 2
 
-    # One cube over the k_a x k_b cells gives the cells (level 0), the row
+    # One pass over the k_a x k_b cells gives the cells (level 0), the row
     # margins (1), the column margins (2) and the total (3).
-    levels = cells.cube("ca", "cb").agg(F.sum("nij").alias("s"), F.grouping_id().alias("g"))
+    by = [F.col(c) for c in keys]
+    sets = [[*by, *(F.col(c) for c in more)] for more in (["ca", "cb"], ["ca"], ["cb"], [])]
+    levels = cells.groupingSets(sets, *by, "ca", "cb").agg(F.sum("nij").alias("s"), F.grouping_id().alias("g"))
 
     def at(level, value):
         return F.sum(F.when(F.col("g") == level, value))
 
-    out = levels.agg(
+    out = levels.groupBy(*keys).agg(
         at(0, c2(F.col("s"))).alias("idx"),
         at(1, c2(F.col("s"))).alias("sa"),
         at(2, c2(F.col("s"))).alias("sb"),
@@ -112,6 +118,7 @@ def adjusted_rand_index(a: DataFrame, b: DataFrame, on: str = "point_id") -> Dat
     expected = F.try_divide(sa * sb, cn)
     maximum = (sa + sb) / 2
     return out.select(
+        *keys,
         n.alias("n"),
         F.try_divide(cn + 2 * idx - sa - sb, cn).alias("rand_index"),
         F.when(maximum - expected != 0, (idx - expected) / (maximum - expected)).alias("adjusted_rand_index"),

@@ -43,7 +43,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     Each split is then offset by the line count of the splits before it in
     the same file, taken from a small aggregate with one row per split.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -66,6 +66,13 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def with_file_names(lines: DataFrame) -> DataFrame:
+    """Scanned lines with short file names: the value of a ``source_file=`` folder if there is one, else the file's own name."""
+    path = F.url_decode(F.regexp_replace("source_file", r"\+", "%2B"))
+    folder = F.regexp_extract(path, "/source_file=([^/]+)/[^/]+$", 1)
+    return lines.withColumn("source_file", F.when(folder != "", folder).otherwise(F.substring_index(path, "/", -1)))
+
+
 def _prepared(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_line", prepare_line(F.col("value"))).where(~is_blank(F.col("_line")))
 
