@@ -11,7 +11,7 @@ The join skips work by relations between sets:
 * Two clusters that meet in a list are compared by their leaders.  The
   answer decides for all their members: leaders that link join both
   clusters, leaders farther apart than the members' own distances allow rule
-  out every link, and only in between are members compared one by one.
+  out every link, and only in between are members compared, block by block.
 
 Only the order of the shingles depends on how frequent they are, never the
 result.  Nothing is capped: a set shared by a third of all documents is one
@@ -37,6 +37,7 @@ PERCENT = 80
 HASHES = 4
 FREQUENT = 1 << 17
 SLACK = 1e-9
+BLOCK_BYTES = 1 << 20
 
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -296,6 +297,60 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
     return met.where("shared >= need and possible = 1").select("a", "b")
 
 
+def possible_members(apart: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members that may link although their leaders don't.
+
+    ``apart`` holds pairs of clusters and how alike their leaders are.
+    Members travel in blocks of about 1 MB.  The index prefixes of a whole block are held against
+    one set at a time, so only pairs that pass become rows.
+    """
+    spark = apart.sparkSession
+    wanted = apart.select(F.col("a").alias("cluster")).unionAll(apart.select(F.col("b").alias("cluster"))).distinct()
+    inside = members.join(wanted, "cluster", "left_semi").join(sets.select("id", "n", "prefix"), "id").dropDuplicates(["id"])
+    inside = stored(spark, inside, "members-between")
+    sizes = inside.groupBy("cluster").agg(F.sum(F.length("prefix")).alias("size"))
+    sizes = stored(spark, sizes, "cluster-sizes")
+    part = F.pmod(F.xxhash64("id"), F.floor(F.col("size") / BLOCK_BYTES) + 1)
+    blocks = inside.join(sizes, "cluster").withColumn("part", part).repartition("cluster", "part")
+    blocks = blocks.groupBy("cluster", "part").agg(F.collect_list(F.struct("id", "n", "far", "prefix")).alias("sets"))
+    blocks = stored(spark, blocks, "member-blocks")
+
+    def unpack(sets: pa.StructArray) -> tuple[np.ndarray, ...]:
+        """Ids, set sizes, distances from the leader, all prefixes end to end, and their lengths."""
+        prefixes = sets.field("prefix").to_pylist()
+        numbers = (sets.field(k).to_numpy(zero_copy_only=False) for k in ("id", "n", "far"))
+        return *numbers, np.frombuffer(b"".join(prefixes), np.uint64), np.array([len(x) // 8 for x in prefixes])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            large, small, alike = (batch.column(k).to_numpy() for k in ("large", "small", "alike"))
+            for i in range(batch.num_rows):
+                ids, n, far, shingles, held = unpack(batch.column("x")[i].values)
+                owner, final = np.repeat(np.arange(len(ids)), held), shingles[np.cumsum(held) - 1]
+                others, sizes, fars, prefixes, lengths = unpack(batch.column("y")[i].values)
+                for other, m, far_y, y in zip(others, sizes, fars, np.split(prefixes, np.cumsum(lengths)[:-1]), strict=True):
+                    # both prefixes are complete up to the smaller of their last shingles
+                    last = np.minimum(np.where(held < n, final, y[-1]), y[-1] if len(y) < m else final)
+                    complete = shingles <= last[owner]
+                    found = complete & (y[np.minimum(np.searchsorted(y, shingles), len(y) - 1)] == shingles)
+                    both, seen = (np.bincount(owner[k], minlength=len(ids)) for k in (found, complete))
+                    most = both + np.minimum(n - seen, m - np.searchsorted(y, last, "right"))
+                    keep = (100 * most >= percent * (n + m - most)) & (alike[i] >= percent / 100 - far - far_y - SLACK)
+                    keep &= (ids != large[i]) | (other != small[i])
+                    if keep.any():
+                        yield pa.record_batch({"a": ids[keep], "b": np.full(keep.sum(), other)})
+
+    size = lambda c: sizes.select(F.col("cluster").alias(c), F.col("size").alias(f"size_{c}"))
+    pairs = apart.join(size("a"), "a").join(size("b"), "b")
+    ends = F.when(F.col("size_a") < F.col("size_b"), F.struct(F.col("b").alias("large"), F.col("a").alias("small")))
+    ends = ends.otherwise(F.struct(F.col("a").alias("large"), F.col("b").alias("small")))
+    pairs = pairs.select(ends.alias("e"), (F.col("shared") / F.col("total")).alias("alike")).select("e.*", "alike")
+    # the larger cluster comes last, so its blocks are shuffled once and not for each pair
+    pairs = pairs.join(blocks.select(F.col("cluster").alias("small"), F.col("sets").alias("y")), "small")
+    pairs = pairs.join(blocks.select(F.col("cluster").alias("large"), F.col("sets").alias("x")), "large")
+    return pairs.select("large", "small", "alike", "x", "y").mapInArrow(compare, "a long, b long")
+
+
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT
 ) -> DataFrame:
@@ -345,12 +400,8 @@ def jaccard_components(
     compared = stored(spark, count_overlaps(met, texts).join(met, ["a", "b"]), "cluster-overlaps")
 
     apart = compared.where(~linked & (F.col("shared") / F.col("total") >= F.col("floor") - SLACK) & (F.col("floor") < closest))
-    one = members.select(F.col("cluster").alias("a"), F.col("id").alias("x"), F.col("far").alias("far_x"))
-    two = members.select(F.col("cluster").alias("b"), F.col("id").alias("y"), F.col("far").alias("far_y"))
-    between = apart.join(one, "a").join(two, "b").where("x <> a or y <> b")
-    between = between.where(F.expr(f"shared / total >= {closest} - far_x - far_y - {SLACK}"))
-    between = stored(spark, between.select(F.col("x").alias("a"), F.col("y").alias("b"), F.lit(closest).alias("floor")), "member-pairs")
-    rest = count_overlaps(stored(spark, possible_pairs(between, sets), "possible-members"), texts).where(linked)
+    between = stored(spark, possible_members(apart, members, sets, percent), "possible-members")
+    rest = count_overlaps(between, texts).where(linked)
 
     links = stars.select("a", "b").unionAll(compared.where(linked).select("a", "b")).unionAll(rest.select("a", "b"))
     found = connected_components(spark, links).withColumnRenamed("id", "first")
