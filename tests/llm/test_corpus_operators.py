@@ -42,7 +42,8 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).withColumn("id", F.lit("clash")).repartition(3).cache()
 
 
-def test_join_finds_the_groups_of_all_pairs(docs, texts):
+def groups_of_all_pairs(texts):
+    """(set size, smallest id of the group) of every text, by comparing all pairs."""
     sets = {}
     for i, t in texts.items():
         w = (t or "").lower().split()
@@ -53,8 +54,28 @@ def test_join_finds_the_groups_of_all_pairs(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_join_finds_the_groups_of_all_pairs(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.jaccard_components(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert got == groups_of_all_pairs(texts)
+
+
+def test_join_links_members_whose_leaders_are_apart(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = {}
+    for family in range(4):
+        base = [f"w{family}x{i}" for i in range(160)]
+        for _ in range(60):
+            copy = list(base)
+            for _ in range(rng.randrange(7)):
+                copy[rng.randrange(160)] = f"e{rng.randrange(9999)}"
+            texts[len(texts)] = " ".join(copy)
+    monkeypatch.setattr(ngram_join, "BLOCK_BYTES", 1 << 12)  # several blocks for each cluster
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.jaccard_components(rows).collect()}
+    assert got == groups_of_all_pairs(texts)
 
 
 def test_repeated_strings_are_cut_byte_by_byte(docs, texts):
