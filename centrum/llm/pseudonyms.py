@@ -13,6 +13,8 @@ to 2099) and long hexadecimal secrets.  Numbers that fail their check stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,10 @@ PATTERNS = {
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "secret": r"(?<![0-9A-Za-z])(?=[0-9]*+[A-Fa-f])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+OTHERS = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Digits in groups, up to where another value begins; card numbers are looked for inside.
+ANY = rf"{OTHERS}|(?<![0-9])[0-9](?:[ -]?(?!{OTHERS})[0-9]){{12,}}+"
 ROUNDS = 8
 DIGITS, HEXADECIMAL = ("0123456789",), ("0123456789", "abcdef", "ABCDEF")
 WORDS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -102,11 +105,45 @@ def refilled(format_: Column, digits: Column) -> Column:
 
 
 def card_pseudonym(value: Column, key: str) -> Column:
-    """Another number with a right check digit, or the same one if its own is wrong."""
+    """Another number with a right check digit."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     payload = permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, DIGITS)
     check = (10 - check_sum(payload, 0) % 10) % 10
-    return F.when(check_sum(digits, 1) % 10 == 0, refilled(value, F.concat(payload, check.cast("string")))).otherwise(value)
+    return refilled(value, F.concat(payload, check.cast("string")))
+
+
+def is_card(value: Column) -> Column:
+    """Whether a text has 13 to 19 digits and the last one is the right check digit."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return F.when(F.length(digits).between(13, 19), check_sum(digits, 1) % 10 == 0).otherwise(False)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def cards_replaced(run: Column, key: str) -> Column:
+    """Groups of digits with a pseudonym for every card number among them.
+
+    A security code or an expiry date can stand beside a card number, so it
+    may begin and end at any group.  From each group on, the longest one counts.
+    """
+
+    def replaced(groups: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            sizes = F.sequence(F.least(F.lit(19), F.size(groups) - i), F.lit(1), F.lit(-1))
+            tries = F.transform(sizes, lambda n: F.array_join(F.slice(groups, i + 1, n), ""))
+            card = lambda c: F.when(c.isNull(), F.struct(F.concat(s["out"], groups[i]).alias("out"), F.lit(0).alias("done"))).otherwise(
+                F.struct(F.concat(s["out"], card_pseudonym(c, key)).alias("out"), (F.size(F.split(c, "[ -](?=[0-9])")) - 1).alias("done"))
+            )
+            inside = F.struct(s["out"].alias("out"), (s["done"] - 1).alias("done"))
+            return F.when(s["done"] > 0, inside).otherwise(bound(F.get(F.filter(tries, is_card), F.lit(0)), card))
+
+        start = F.struct(F.lit("").alias("out"), F.lit(0).alias("done"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda s: s["out"])
+
+    return bound(F.regexp_extract_all(run, F.lit("[0-9]+[ -]?"), F.lit(0)), replaced)
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
@@ -138,7 +175,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(kind("date"), date_pseudonym(value, key))
         .when(kind("ip"), address_pseudonym(value, key))
         .when(kind("secret"), permuted_text(value, key, HEXADECIMAL))
-        .otherwise(card_pseudonym(value, key))
+        .otherwise(cards_replaced(value, key))
     )
 
 

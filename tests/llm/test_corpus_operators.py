@@ -160,6 +160,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert tuple(days.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()) == (73049, 0, 73048)
 
 
+def test_card_numbers_beside_other_digits_get_pseudonyms(spark):
+    # made-up card numbers, security codes, dates and phone numbers
+    card = "4111 1111 1111 1111"
+    rows = [card, f"{card} 123", f"{card} 12/27", f"12345 {card}", f"{card} 974-555-3436", f"{card} 10.0.0.1", f"{card} {card} 7", "1 " * 5000]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [r.text for r in pseudonyms.replace_personal_data(docs).orderBy("doc_id").collect()]
+    other = got[0]
+    assert other != card and got[1:4] == [f"{other} 123", f"{other} 12/27", f"12345 {other}"] and got[6] == f"{other} {other} 7"
+    assert got[4].startswith(other) and "974-555-3436" not in got[4] and got[5].startswith(other) and "10.0.0.1" not in got[5]
+    assert [len(t) for t in got if "." not in t] == [len(t) for t in rows if "." not in t]
+
+
 def test_planted_passages_are_found(spark):
     rng = random.Random(5)
     passages, rows, planted = [words(rng, 60) for _ in range(10)], [(900, None), (901, ""), (902, "a b")], set()
