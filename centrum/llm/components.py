@@ -31,6 +31,17 @@ def maybe_among(rows: DataFrame, ids: DataFrame, id_col: str = "id", bits: int =
     return marked.withColumn("maybe", F.coalesce(known, F.lit(False))).drop("_part", "_bits")
 
 
+def one_row_per_id(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``rows`` with a single row of those that repeat an id; rows without an id all stay.
+
+    Only rows whose id may repeat are shuffled.
+    """
+    repeated = rows.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("n")).where("n > 1")
+    marked = maybe_among(rows, repeated.select("id"), id_col)
+    again = F.col("maybe") & F.col(id_col).isNotNull()
+    return marked.where(~again).drop("maybe").unionAll(marked.where(again).drop("maybe").dropDuplicates([id_col]))
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each id of ``edges`` (a, b) can reach.
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.llm.byte_text import PrefixHashes, mix, text_runs, word_shingles
-from centrum.llm.components import connected_components, maybe_among, stored
+from centrum.llm.components import connected_components, maybe_among, one_row_per_id, stored
 from centrum.sources.tables import table
 
 WORDS = 5
@@ -419,7 +419,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near copies: of every group, the document with the smallest doc_id stays.
 
-    Rows without an id stay.  Columns are unchanged.
+    Of rows that repeat a doc_id one stays.  Rows without an id stay.  Columns are unchanged.
     """
     groups = jaccard_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    return one_row_per_id(docs).join(groups, "doc_id", "left_anti").select(*docs.columns)

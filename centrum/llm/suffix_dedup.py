@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from centrum.llm.byte_text import RUN_BYTES, PrefixHashes, least_in_windows, mix, text_runs
-from centrum.llm.components import maybe_among, stored
+from centrum.llm.components import maybe_among, one_row_per_id, stored
 from centrum.sources.tables import table
 
 LENGTH = 400
@@ -263,9 +263,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings cut from ``text`` and ``n_chars`` counted anew.
 
     Characters of which only some bytes remain go too.  Every row stays; a
-    null text stays null.
+    null text stays null.  Rows that repeat a doc_id should hold the same
+    text and count as one.
     """
-    cut = cut_repeats(docs.where("doc_id is not null")).where("n_removed > 0").select("doc_id", "kept")
+    cut = cut_repeats(one_row_per_id(docs.where("doc_id is not null"))).where("n_removed > 0").select("doc_id", "kept")
     return (
         docs.join(cut, "doc_id", "left")
         .withColumn("text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(whole_characters(F.col("kept"))))

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from centrum.llm import block_pruning, bpe, compact_windows, language_id, ngram_join, packing
 from centrum.llm import page_wrappers, permutation_index, pseudonyms, suffix_dedup
 
@@ -221,3 +222,17 @@ def test_operators_take_an_empty_table(docs):
     none = docs.limit(0)
     for run in (ngram_join.jaccard_components, suffix_dedup.cut_repeats, bpe.encode_texts, packing.pack, compact_windows.find_passages):
         assert run(none).count() == 0
+
+
+def test_repeated_rows_lose_no_document(spark):
+    rng = random.Random(8)
+    long = [" ".join(words(rng, 120)) for _ in range(3)]
+    rows = [(i, t, "en", None, len(t)) for i, t in [(1, long[0]), (1, long[0]), (2, long[1]), (None, long[2]), (None, long[2])]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    stages = dict(corpus_pipeline.STAGES)
+    by_id = lambda found: sorted(((r.doc_id or 0, r.text) for r in found.collect()))
+    once = [(0, long[2])] * 2 + [(1, long[0]), (2, long[1])]
+    assert by_id(stages["near_copies"](spark, docs, "")) == once
+    assert by_id(stages["repeated_text"](spark, docs, "")) == sorted([*once, (1, long[0])])
+    assert stages["personal_data"](spark, docs, "").count() == 5
+    assert stages["packing"](spark, docs, "").count() == 5
