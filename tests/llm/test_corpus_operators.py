@@ -236,3 +236,12 @@ def test_repeated_rows_lose_no_document(spark):
     assert by_id(stages["repeated_text"](spark, docs, "")) == sorted([*once, (1, long[0])])
     assert stages["personal_data"](spark, docs, "").count() == 5
     assert stages["packing"](spark, docs, "").count() == 5
+
+
+def test_rows_without_id_or_labels_keep_their_language(spark):
+    texts = ["the cat and the dog", "12 !?", None, "where the wind is"]
+    for lang in ("en", None):
+        rows = [(i, t, lang, None, None) for i in (*range(20), None) for t in texts]
+        kept = language_id.with_known_language(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert Counter((r.doc_id, r.text) for r in kept if r.doc_id is None) == Counter((None, t) for t in (texts[0], texts[3]))
+        assert {r.doc_id for r in kept} == {*range(20), None}
