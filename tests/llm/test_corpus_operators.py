@@ -187,6 +187,15 @@ def test_planted_passages_are_found(spark):
     assert {r.doc_id for r in found} == planted and min(r.similarity for r in found) >= 0.8
 
 
+def test_passage_with_words_inserted_in_either_text_is_alike():
+    short = np.arange(80, dtype=np.uint64)  # the shingles of 84 words
+    longer = np.r_[short[:38], np.arange(100, 114, dtype=np.uint64), short[42:]]  # and with 10 words inserted
+    for x, y in ((short, longer), (longer, short)):
+        assert compact_windows.hopeful_places(x, y, 80, 46).all()
+        start, end, *_, alike = compact_windows.alike_around(x, y, 5, 0, len(x) - 1, 80, 46)
+        assert (start, end) == (0, len(x)) and alike == 76 / 94
+
+
 def test_vector_searches(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 16)).round(3)
