@@ -15,6 +15,7 @@ Scores come from these counts with joins, in decimals, so no product is rounded.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -164,21 +165,30 @@ def add_to_filter(known: np.ndarray, codes: DataFrame) -> np.ndarray:
     return out
 
 
-def count_phrases(texts: DataFrame, known, longest: int) -> DataFrame:
-    """(lang, phrase, size, n): exact counts of all runs of words in the filter; the empty phrase occurs once for each word."""
+def count_phrases(texts: DataFrame, known, longest: int, mass: int, threshold: int) -> DataFrame:
+    """(lang, phrase, size, n): exact counts of the frequent runs of words in the filter.
+
+    The empty phrase occurs once for each word and is always there.  Counts travel as packed arrays, one row for each
+    task, language and hash partition, so a phrase known to all tasks costs no row in each.
+    """
+    parts = 1 + mass // PART_MASS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = PrefixHashes()
-        names: dict[int, tuple[str, str, int]] = {}
+        names: dict[int, tuple[str, bytes]] = {}
         seen: list[tuple[np.ndarray, np.ndarray]] = []
 
         def counted() -> pa.RecordBatch:
             codes, of = np.unique(np.concatenate([c for c, _ in seen]), return_inverse=True)
-            n = np.bincount(of, np.concatenate([n for _, n in seen]), len(codes)).astype(np.int64)
-            lang, phrase, size = zip(*map(names.__getitem__, codes.tolist()), strict=True)
+            n = np.bincount(of, np.concatenate([n for _, n in seen]), len(codes)).astype("<i8")
+            part = ((codes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            rows: dict[tuple[str, int], list[int]] = defaultdict(list)
+            for i, (code, p) in enumerate(zip(codes.tolist(), part.tolist(), strict=True)):
+                rows[names[code][0], p].append(i)
+            packed = [(*key, codes[i].tobytes(), n[i].tobytes(), b"\n".join(names[c][1] for c in codes[i].tolist())) for key, i in rows.items()]
             seen.clear()
             names.clear()
-            return pa.record_batch({"lang": pa.array(lang), "phrase": pa.array(phrase), "size": pa.array(size, pa.int32()), "n": n})
+            return pa.record_batch(dict(zip(("lang", "part", "codes", "counts", "phrases"), map(list, zip(*packed, strict=True)), strict=True)))
 
         for batch in batches:
             lang, langs = batch.column(0), batch.column(1).to_numpy().view(np.uint64)
@@ -187,7 +197,7 @@ def count_phrases(texts: DataFrame, known, longest: int) -> DataFrame:
                 words = words_of(data, offsets, own, hashes)
                 codes, first, of = np.unique(own, return_index=True, return_inverse=True)
                 seen.append((codes, np.bincount(of[words.text], minlength=len(codes))))
-                names.update((c, (lang[row + i].as_py(), "", 0)) for c, i in zip(codes.tolist(), first.tolist(), strict=True))
+                names.update((c, (lang[row + i].as_py(), b"")) for c, i in zip(codes.tolist(), first.tolist(), strict=True))
                 at, codes = np.arange(len(words.code)), mix(words.code)
                 for size in range(1, longest + 1):
                     if size > 1:
@@ -199,14 +209,25 @@ def count_phrases(texts: DataFrame, known, longest: int) -> DataFrame:
                     for code, i in zip(distinct.tolist(), at[first].tolist(), strict=True):
                         if code not in names:
                             phrase = data[words.start[i] : words.end[i + size - 1]].tobytes().lower().split()
-                            names[code] = lang[row + int(words.text[i])].as_py(), b" ".join(phrase).decode(), size
+                            names[code] = lang[row + int(words.text[i])].as_py(), b" ".join(phrase)
                 if len(names) > 1 << 17 or len(seen) > 1 << 12:
                     yield counted()
         if seen:
             yield counted()
 
-    counts = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    def merge(f: pd.DataFrame) -> pd.DataFrame:
+        codes = np.frombuffer(b"".join(f["codes"]), np.uint64)
+        codes, first, of = np.unique(codes, return_index=True, return_inverse=True)
+        n = np.bincount(of, np.frombuffer(b"".join(f["counts"]), "<i8"), len(codes)).astype(np.int64)
+        phrases = b"\n".join(f["phrases"])
+        ends = np.r_[-1, np.flatnonzero(np.frombuffer(phrases, np.uint8) == 10), len(phrases)]
+        rows = [(phrases[ends[i] + 1 : ends[i + 1]].decode(), c) for i, c in zip(first, n, strict=True) if c >= threshold or ends[i] + 1 == ends[i + 1]]
+        out = pd.DataFrame(rows, columns=["phrase", "n"])
+        return out.assign(lang=f["lang"].iat[0], size=[p.count(" ") + 1 if p else 0 for p in out["phrase"]])
+
+    packed = texts.mapInArrow(count, "lang string, part long, codes binary, counts binary, phrases binary")
+    merged = packed.groupBy("lang", "part").applyInPandas(merge, "phrase string, n long, lang string, size int")
+    return merged.select("lang", "phrase", "size", "n")
 
 
 def chance_score(a: Column, n: Column, first: Column, rest: Column) -> Column:
@@ -269,8 +290,8 @@ def find_collocations(
     known = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for sizes in ROUNDS:
         known = add_to_filter(known, frequent_runs(texts, sizes, spark.sparkContext.broadcast(known), most * len(sizes), threshold))
-    counts = count_phrases(texts, spark.sparkContext.broadcast(known), LONGEST)
-    counts = stored(spark, counts.where((F.col("size") == 0) | (F.col("n") >= threshold)), "phrase-counts")
+    counts = count_phrases(texts, spark.sparkContext.broadcast(known), LONGEST, most * LONGEST, threshold)
+    counts = stored(spark, counts, "phrase-counts")
     return rank_phrases(counts, covered_percent, top)
 
 
