@@ -10,8 +10,8 @@ cover the same bytes.  Within a group every A token is linked with every B token
   its diagonals cut the merge into pieces of equal work, which advance side by
   side.  Pieces emit the ends they find shared; laid in order, these close groups
   that began in an earlier piece.
-* Counts need the whole corpus, the statistics of a document need the counts.
-  Texts are therefore read twice, which costs less than keeping all links.
+* Each text keeps its distinct pairs of linked tokens, from which joins count
+  how many texts share a pair.
 """
 
 from __future__ import annotations
@@ -19,30 +19,34 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from centrum.llm.bpe import byte_letters, joined
-from centrum.llm.byte_text import mix, text_runs
+from centrum.llm.byte_text import text_runs
 from centrum.llm.components import stored
 from centrum.sources.tables import table
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
+# how vocabulary A takes texts apart before it merges bytes
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+COMMON = re.compile("[\0-\u052f]*[!-~]")
 RUN = 1 << 22
 WORK = 64
 WIDE = 1 << 12
-PART_BYTES = 1 << 22
-MOST_PAIRS = 1 << 22
-HELD = 1 << 22
+B_BITS = 20  # a pair's code is the A token's id, then so many bits with the B token's id
+MOST_PAIRS = 1 << 21
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, work: int = WORK) -> tuple[np.ndarray, np.ndarray]:
@@ -60,12 +64,12 @@ def shared_ends(a: np.ndarray, b: np.ndarray, work: int = WORK) -> tuple[np.ndar
     i, j, end = low[:-1].copy(), (diagonal - low)[:-1], diagonal[1:]
     most = np.iinfo(np.int64).max
     a, b = np.r_[a, most], np.r_[b, most]
-    found, ends_a, ends_b = (np.zeros((len(i), work), t) for t in (bool, np.int64, np.int64))
+    found, ends_a, ends_b = (np.zeros((work, len(i)), t) for t in (bool, np.int64, np.int64))
     for step in range(work if total else 0):
         x, y, inside = a[i], b[j], i + j < end
-        found[:, step], ends_a[:, step], ends_b[:, step] = inside & (x == y), i, j
+        found[step], ends_a[step], ends_b[step] = inside & (x == y), i, j
         i, j = i + (inside & (x <= y)), j + (inside & (x > y))
-    return ends_a[found], ends_b[found]
+    return ends_a.T[found.T], ends_b.T[found.T]
 
 
 class Stretches(NamedTuple):
@@ -95,28 +99,46 @@ class Aligner:
         b = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in ids]
         if any(re.search(rb"[!-~] ", token) for token in a + b):
             raise ValueError("expected vocabularies without tokens that go on from a visible character to a space")
-        self.size_b = len(b)
+        ranks = {token: i for i, token in enumerate(a) if token}
+        self.fast_a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        if max(len(a), len(b)) > 1 << B_BITS:
+            raise ValueError("expected vocabularies of at most a million tokens")
         self.bytes_a, self.bytes_b = ((np.frombuffer(b"".join(t), np.uint8), np.cumsum([*map(len, t)])) for t in (a, b))
         self.names = {s: np.array([f"{i}{s}" for i in range(max(len(a), len(b)))], object) for s in ",|;"}
 
+    def encode_a(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The A tokens of all stretches end to end, and where each stretch's tokens begin (plus the total).
+
+        Common stretches go through a faster library in one piece; those with letters that the two libraries'
+        Unicode tables may class differently don't.
+        """
+        common = np.array([COMMON.fullmatch(t) is not None for t in texts], bool)
+        joint = "".join(t for t, c in zip(texts, common, strict=True) if c)
+        fast = self.fast_a.encode_to_numpy(joint, disallowed_special=()).astype(np.int64)
+        size = np.array([len(t.encode()) for t, c in zip(texts, common, strict=True) if c], np.int64)
+        ends = np.searchsorted(np.cumsum(np.diff(self.bytes_a[1], prepend=0)[fast]), np.cumsum(size)) + 1
+        slow = [e.ids for e in self.a.encode_batch_fast([t for t, c in zip(texts, common, strict=True) if not c], add_special_tokens=False)]
+        ids, stops = flat(slow)
+        place = np.empty(len(texts), np.int64)
+        place[np.r_[np.flatnonzero(common), np.flatnonzero(~common)]] = np.arange(len(texts))
+        return joined(np.r_[fast, ids], np.r_[ends, len(fast) + stops[1:]], place, np.arange(len(texts) + 1))
+
     def align(self, stretches: pa.Array) -> Stretches:
         """Align distinct stretches, each of which begins with a space."""
         texts = stretches.to_pylist()
-        own = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        other = self.b.encode([t[1:] for t in texts], num_threads=1)
         _, offsets, data = stretches.buffers()
         offsets = np.frombuffer(offsets, np.int32)[stretches.offset : stretches.offset + len(texts) + 1].astype(np.int64)
         data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-
+        a, stops_a = self.encode_a(texts)
+        b, stops_b = flat(self.b.encode([t[1:] for t in texts], num_threads=1))
         fine = np.ones(len(texts), bool)
-        for tokens, (letters, ends) in ((own, self.bytes_a), (other, self.bytes_b)):
-            back, stops = joined(letters, ends, flat(tokens), counts(tokens, True))
-            if len(back) == offsets[-1] - offsets[0] and np.array_equal(back, data[offsets[0] : offsets[-1]]):
-                continue
-            fine &= [np.array_equal(back[p:q], data[x:y]) for p, q, x, y in zip(stops[:-1], stops[1:], offsets[:-1], offsets[1:], strict=True)]
-        own, other = ([t if ok else [] for t, ok in zip(tokens, fine, strict=True)] for tokens in (own, other))
-
-        a, b, stops_a, stops_b = flat(own), flat(other), counts(own, True), counts(other, True)
+        for ids, stops, table_of in ((a, stops_a, self.bytes_a), (b, stops_b, self.bytes_b)):
+            fine &= given_back(*joined(table_of[0], table_of[1], ids, stops), data, offsets)
+        if not fine.all():
+            (a, stops_a), (b, stops_b) = (
+                (ids[np.repeat(fine, np.diff(stops))], np.r_[0, np.cumsum(np.diff(stops) * fine)]) for ids, stops in ((a, stops_a), (b, stops_b))
+            )
+
         ends_a, ends_b = (np.cumsum(np.diff(ends, prepend=0)[x]) for x, (_, ends) in ((a, self.bytes_a), (b, self.bytes_b)))
         last_a, last_b = shared_ends(ends_a, ends_b)
         first_a, first_b = np.r_[0, last_a + 1][:-1], np.r_[0, last_b + 1][:-1]
@@ -146,26 +168,38 @@ class Aligner:
         size = np.where(small, n_a * n_b, 0)
         group = np.repeat(np.arange(len(size)), size)
         k = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        pairs = a[first_a[group] + k // n_b[group]] * self.size_b + b[first_b[group] + k % n_b[group]]
+        pairs = (a[first_a[group] + k // n_b[group]] << B_BITS) + b[first_b[group] + k % n_b[group]]
         times = np.ones(len(pairs), np.int64)
         for g in np.flatnonzero(~small):
             x, n = np.unique(a[first_a[g] : first_a[g] + n_a[g]], return_counts=True)
             y, m = np.unique(b[first_b[g] : first_b[g] + n_b[g]], return_counts=True)
             at = np.searchsorted(group, g)
             many = np.full(len(x) * len(y), g)
-            pairs, times = np.insert(pairs, at, np.add.outer(x * self.size_b, y).ravel()), np.insert(times, at, np.outer(n, m).ravel())
+            pairs, times = np.insert(pairs, at, np.add.outer(x << B_BITS, y).ravel()), np.insert(times, at, np.outer(n, m).ravel())
             group = np.insert(group, at, many)
         return pairs, times, group
 
 
-def flat(lists: list[list[int]]) -> np.ndarray:
-    return np.fromiter((i for x in lists for i in x), np.int64)
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers end to end, and where each list begins (plus the total)."""
+    return np.fromiter(chain.from_iterable(lists), np.int64), np.cumsum([0, *map(len, lists)])
+
+
+def given_back(back: np.ndarray, stops: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether back[stops[i]:stops[i + 1]] equals data[offsets[i]:offsets[i + 1]], for each i."""
+    size = np.diff(offsets)
+    fine = np.diff(stops) == size
+    at = np.flatnonzero(np.repeat(fine, size))
+    shift = np.repeat((stops[:-1] - offsets[:-1] + offsets[0])[fine], size[fine])
+    wrong = at[back[at + shift] != data[at + offsets[0]]] + offsets[0]
+    fine[np.searchsorted(offsets, wrong, "right") - 1] = False
+    return fine
 
 
-def counts(lists: list[list[int]], running: bool = False) -> np.ndarray:
-    """The length of each list, or where each begins (plus the total)."""
-    size = np.array([*map(len, lists)], np.int64)
-    return np.r_[0, np.cumsum(size)] if running else size
+@lru_cache(maxsize=1)
+def aligner_of(byte_bpe: str, pieces: bytes) -> Aligner:
+    """One aligner for all tasks that a Python worker runs."""
+    return Aligner(byte_bpe, pieces)
 
 
 class Run(NamedTuple):
@@ -211,12 +245,11 @@ def aligned_runs(texts: pa.Array, aligner: Aligner) -> Iterator[Run]:
         begin = np.r_[0, found.link_ends][of]
         size = found.link_ends[of] - begin
         link = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        all_pairs = aligner.size_b * len(aligner.names[","])
-        key = np.repeat(text, size) * all_pairs + found.pairs[link]
+        key = (np.repeat(text, size) << (2 * B_BITS)) + found.pairs[link]
         order = np.argsort(key)
         key, times = key[order], (np.repeat(often, size) * found.times[link])[order]
         at = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
-        text, pair = np.divmod(key[at], all_pairs)
+        text, pair = key[at] >> (2 * B_BITS), key[at] & ((1 << (2 * B_BITS)) - 1)
         yield Run(row, n_a, n_b, n_groups, groups, text, pair, np.add.reduceat(times, at) if len(at) else times)
 
 
@@ -227,109 +260,66 @@ def read_tokenizers(spark: SparkSession, folder: str | None = None):
         return spark.sparkContext.broadcast((a.read(), b.read()))
 
 
-def linked_documents(texts: DataFrame, files) -> DataFrame:
-    """(pair, n): in how many of the texts (id, text) each pair of tokens is linked.
+def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None) -> DataFrame:
+    """(id_col, n_a, n_b, n_groups, n_links, groups, pairs, times) for every row.
 
-    Tasks send packed arrays, one row for each hash partition; there are as many
-    partitions as the texts have blocks of 4 MB, so none holds more than that many links.
+    ``groups`` lists the token ids of all groups as ``a1,a2|b1;a3|b2,b3``.  ``pairs`` holds a code for each distinct
+    pair of linked tokens, ``times`` how often it is linked.  A text that is null or empty, or that one of the
+    tokenizers doesn't give back byte for byte, has no tokens.  Ids may repeat or be null; other columns are ignored.
     """
-    parts = 1 + int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, held = Aligner(*files.value), []
-
-        def packed() -> pa.RecordBatch:
-            pair, n = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            part = (mix(pair.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            pair, n, part = pair[order], n[order], part[order]
-            cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            rows = {"pairs": pair, "counts": n}
-            return pa.record_batch({"part": part[cuts]} | {k: pa.array([x.tobytes() for x in np.split(v, cuts[1:])]) for k, v in rows.items()})
+    files = read_tokenizers(docs.sparkSession, folder)
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = aligner_of(*files.value)
         for batch in batches:
             for run in aligned_runs(batch.column(1), aligner):
-                held.append(run.pair)
-                if sum(map(len, held)) > HELD:
-                    yield packed()
-        if sum(map(len, held)):
-            yield packed()
-
-    def merge(f: pd.DataFrame) -> pd.DataFrame:
-        pair, of = np.unique(np.frombuffer(b"".join(f["pairs"]), np.int64), return_inverse=True)
-        return pd.DataFrame({"pair": pair, "n": np.bincount(of, np.frombuffer(b"".join(f["counts"]), np.int64)).astype(np.int64)})
+                n = len(run.n_a)
+                stops = pa.array(np.searchsorted(run.text, np.arange(n + 1)).astype(np.int32))
+                yield pa.record_batch(
+                    {
+                        id_col: batch.column(0).slice(run.row, n),
+                        "n_a": run.n_a,
+                        "n_b": run.n_b,
+                        "n_groups": run.n_groups,
+                        "n_links": np.diff(np.r_[0, np.cumsum(run.times)][stops]),
+                        "groups": pa.array(run.groups, pa.string()),
+                        "pairs": pa.ListArray.from_arrays(stops, pa.array(run.pair)),
+                        "times": pa.ListArray.from_arrays(stops, pa.array(run.times)),
+                    }
+                )
 
-    return texts.mapInArrow(count, "part long, pairs binary, counts binary").groupBy("part").applyInPandas(merge, "pair long, n long")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    counts = "n_a long, n_b long, n_groups long, n_links long"
+    return texts.mapInArrow(describe, f"`{id_col}` long, {counts}, groups string, pairs array<long>, times array<long>")
 
 
-def align_tokens(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None, most_pairs: int = MOST_PAIRS
-) -> DataFrame:
-    """(id_col, n_a, n_b, n_groups, n_links, n_best, count_sum, groups) for every row.
+def with_link_counts(aligned: DataFrame, most_pairs: int = MOST_PAIRS) -> DataFrame:
+    """``aligned`` with ``n_best`` and ``count_sum`` instead of ``pairs`` and ``times``.
 
-    A pair's count is the number of rows in which it is linked.  ``count_sum`` adds it up over all links of the
-    row, and ``n_best`` counts the links whose count no other partner of their A token exceeds.  ``groups`` lists the
-    token ids of all groups as ``a1,a2|b1;a3|b2,b3``.  A text that is null or empty, or that one
-    of the tokenizers doesn't give back byte for byte, has no tokens.  Ids may repeat or be null; other columns are
-    ignored.  Up to ``most_pairs`` distinct pairs are handed to all tasks; more are joined with the links.
+    A pair's count is the number of rows that have it.  ``count_sum`` adds it up over all links of a row;
+    ``n_best`` counts the links whose count no other partner of their A token exceeds.  Up to ``most_pairs``
+    distinct pairs are broadcast; more are joined by a shuffle.
     """
-    spark = docs.sparkSession
-    files = read_tokenizers(spark, folder)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    known = stored(spark, linked_documents(texts, files), "token-pairs")
-    size_b = sentencepiece.SentencePieceProcessor(model_proto=files.value[1]).get_piece_size()
-    known = known.withColumn("a", F.floor(F.col("pair") / size_b))
-    known = known.join(known.groupBy("a").agg(F.max("n").alias("most")), "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
+    spark = aligned.sparkSession
+    aligned = stored(spark, aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned-texts")
+    counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
+    counts = stored(spark, counts, "token-pairs")
+    a = F.shiftright("pair", B_BITS)
+    most = counts.groupBy(a.alias("a")).agg(F.max("n").alias("most"))
+    known = counts.withColumn("a", a).join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     known = stored(spark, known, "token-pair-counts")
-    few = known.count() <= most_pairs
-    if few:
-        pairs = known.toPandas().sort_values("pair")
-        pairs = spark.sparkContext.broadcast(tuple(pairs[c].to_numpy() for c in ("pair", "n", "best")))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
-        for batch in batches:
-            for run in aligned_runs(batch.column(1), aligner):
-                n = len(run.n_a)
-                columns = {
-                    "id": batch.column(0).slice(run.row, n),
-                    "n_a": run.n_a,
-                    "n_b": run.n_b,
-                    "n_groups": run.n_groups,
-                    "n_links": total(run.text, run.times, n),
-                    "groups": pa.array(run.groups, pa.string()),
-                }
-                if few:
-                    pair, often, best = pairs.value
-                    at = np.searchsorted(pair, run.pair)
-                    columns |= {"n_best": total(run.text, run.times * best[at], n), "count_sum": total(run.text, run.times * often[at], n)}
-                else:
-                    stops = pa.array(np.searchsorted(run.text, np.arange(n + 1)).astype(np.int32))
-                    links = pa.StructArray.from_arrays([pa.array(run.pair), pa.array(run.times)], ["pair", "times"])
-                    columns["links"] = pa.ListArray.from_arrays(stops, links)
-                yield pa.record_batch(columns)
-
-    schema = "id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
-    if few:
-        rows = texts.mapInArrow(describe, schema + "n_best long, count_sum long")
-    else:
-        rows = texts.mapInArrow(describe, schema + "links array<struct<pair: long, times: long>>")
-        rows = stored(spark, rows.withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
-        links = rows.select("row", F.explode("links").alias("l")).select("row", "l.*").join(known, "pair")
-        best = F.when(F.col("best"), F.col("times")).otherwise(0)
-        sums = links.groupBy("row").agg(F.sum(best).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))
-        rows = rows.drop("links").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
-    return rows.select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
-
-
-def total(text: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """The sum of the values of each of n texts, in whole numbers; ``text`` is ascending."""
-    return np.diff(np.r_[0, np.cumsum(values)][np.searchsorted(text, np.arange(n + 1))])
+    if known.count() <= most_pairs:
+        known = F.broadcast(known)
+    links = aligned.select("_row", F.explode(F.arrays_zip("pairs", "times")).alias("l")).select("_row", "l.times", F.col("l.pairs").alias("pair"))
+    sums = links.join(known, "pair").groupBy("_row").agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum")
+    )
+    return aligned.drop("pairs", "times").join(sums, "_row", "left").fillna(0, ["n_best", "count_sum"]).drop("_row")
 
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies meet in each document, with a checksum of their groups."""
-    found = align_tokens(table(spark, data_dir, "documents"))
+    aligned = align_tokens(table(spark, data_dir, "documents"))
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    found = with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -62,9 +62,9 @@ def texts():
 @pytest.mark.parametrize("most_pairs", [token_alignment.MOST_PAIRS, 10])
 def test_alignment_is_that_of_the_libraries(spark, texts, most_pairs, monkeypatch):
     monkeypatch.setattr(token_alignment, "RUN", 1 << 12)  # many runs
-    monkeypatch.setattr(token_alignment, "HELD", 1 << 10)
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, pair string")
-    found = token_alignment.align_tokens(docs.repartition(4), most_pairs=most_pairs).collect()
+    found = token_alignment.with_link_counts(token_alignment.align_tokens(docs.repartition(4)), most_pairs)
+    found = found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups").collect()
     want = plain_alignment(texts)
     assert len(found) == len(texts)
     for r in found:
@@ -85,6 +85,6 @@ def test_odd_tables(spark):
     rows = [(None, "some text"), (1, "some text"), (1, "some text")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     for most_pairs in (100, 0):
-        found = token_alignment.align_tokens(docs, most_pairs=most_pairs)
+        found = token_alignment.with_link_counts(token_alignment.align_tokens(docs), most_pairs)
         assert sorted((r.doc_id or 0, r.n_a, r.n_best, r.count_sum) for r in found.collect()) == [(i, 2, 2, 6) for i in (0, 1, 1)]
-        assert token_alignment.align_tokens(docs.limit(0), most_pairs=most_pairs).count() == 0
+        assert token_alignment.with_link_counts(token_alignment.align_tokens(docs.limit(0)), most_pairs).count() == 0
