@@ -35,65 +35,70 @@ from centrum.sources.tables import table
 WORDS = 5
 PERCENT = 80
 HASHES = 4
-FREQUENT = 1 << 17
+SKETCH_BITS = 22
 SLACK = 1e-9
 BLOCK_BYTES = 1 << 20
 
 
-def frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """Up to FREQUENT of the most frequent shingles, least frequent first, used only to order shingles."""
+def frequency_ranks(texts: DataFrame) -> np.ndarray:
+    """For each leading SKETCH_BITS of a shingle's hash, its place when these are ordered by how often they occur.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = PrefixHashes(), []
+    Used only to order shingles.  Tasks count in sketches of fixed size, which add up to the same however the texts
+    are dealt out.  Slices of them are summed as they stream by, so no task holds more than one sketch.
+    """
+    size, slice_size = 1 << SKETCH_BITS, 1 << 12
 
-        def out() -> pa.RecordBatch:
-            value, n = np.unique(np.concatenate(seen), return_counts=True)
-            seen.clear()
-            often = n >= 8
-            return pa.record_batch({"shingle": value[often].view(np.int64), "n": n[often]})
+    def rows(counts: np.ndarray) -> pa.RecordBatch:
+        slices = counts.astype("<u4").reshape(-1, slice_size)
+        used = np.flatnonzero(slices.any(axis=1))
+        return pa.record_batch({"slice": used, "counts": pa.array([slices[i].tobytes() for i in used], pa.binary())})
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts, seen = PrefixHashes(), np.zeros(size, np.int64), []
         for batch in batches:
             for _, data, offsets in text_runs(batch.column(0)):
-                seen.append(word_shingles(data, offsets, hashes, WORDS)[0])
+                seen.append(word_shingles(data, offsets, hashes, WORDS)[0] >> np.uint64(64 - SKETCH_BITS))
                 if sum(map(len, seen)) > 1 << 21:
-                    yield out()
+                    counts += np.bincount(np.concatenate(seen).astype(np.int64), minlength=size)
+                    seen.clear()
         if seen:
-            yield out()
+            counts += np.bincount(np.concatenate(seen).astype(np.int64), minlength=size)
+        yield rows(counts)
 
-    counted = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((size // slice_size, slice_size), np.int64)
+        for batch in batches:
+            for i, some in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                counts[i] += np.frombuffer(some, "<u4")
+        yield rows(np.minimum(counts, (1 << 32) - 1))
 
+    schema = "slice long, counts binary"
+    counts = np.zeros((size // slice_size, slice_size), np.uint32)
+    for i, some in texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
+        counts[i] = np.frombuffer(some, "<u4")
+    ranks = np.empty(size, np.uint32)
+    ranks[np.argsort(counts.ravel(), kind="stable")] = np.arange(size, dtype=np.uint32)
+    return ranks
 
-def ordered_sets(
-    data: np.ndarray, offsets: np.ndarray, hashes: PrefixHashes, frequent: np.ndarray, rank: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Each text's set of shingles as sorted codes, rare shingles before frequent ones."""
+
+def ordered_sets(data: np.ndarray, offsets: np.ndarray, hashes: PrefixHashes, ranks: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Each text's set of shingles as sorted codes; with ``ranks``, rare shingles come before frequent ones."""
     codes, first = word_shingles(data, offsets, hashes, WORDS)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
-        codes = np.where(frequent[at] == codes, rank[at], codes >> np.uint64(1))
-    else:
-        codes = codes >> np.uint64(1)
+    if ranks is not None:
+        rest = np.uint64(64 - SKETCH_BITS)
+        codes = (ranks[codes >> rest].astype(np.uint64) << rest) | (codes & ((np.uint64(1) << rest) - np.uint64(1)))
     for a, b in zip(first[:-1], first[1:], strict=True):
         own = np.sort(codes[a:b])
         yield own[np.r_[True, own[1:] != own[:-1]]] if b > a else own
 
 
-def frequent_order(frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles sorted for look-up, and the code that places each one after all rare shingles."""
-    order = np.argsort(frequent)
-    return frequent[order], (order.astype(np.uint64) | np.uint64(1 << 63))
-
-
 def prefix_length(n: int, percent: int) -> int:
     """How many of a set's n shingles, in any common order, one of every similar set must be among."""
     return n + (-n * percent) // 100 + 1
 
 
-def summarise_sets(texts: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
+def summarise_sets(texts: DataFrame, ranks, percent: int) -> DataFrame:
     """One row per (id, text): set size, two checksums of the set, min-hashes and the index prefix."""
-    known, rank = frequent_order(frequent)
     seeds = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +106,7 @@ def summarise_sets(texts: DataFrame, frequent: np.ndarray, percent: int) -> Data
         for batch in batches:
             for row, data, offsets in text_runs(batch.column(1)):
                 sizes, sums, others, least, prefixes = [], [], [], [], []
-                for own in ordered_sets(data, offsets, hashes, known, rank):
+                for own in ordered_sets(data, offsets, hashes, ranks.value):
                     spread = mix(own)
                     sizes.append(len(own))
                     sums.append(spread.sum(dtype=np.uint64))
@@ -150,14 +155,12 @@ def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def count_overlaps(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b, shared, total): sizes of the intersection and union of both texts' shingle sets."""
-    none = np.zeros(0, np.uint64)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = PrefixHashes()
 
         def sets(column: pa.Array) -> Iterator[np.ndarray]:
             for _, data, offsets in text_runs(column):
-                yield from ordered_sets(data, offsets, hashes, none, none)
+                yield from ordered_sets(data, offsets, hashes)
 
         for batch in batches:
             shared, total = [], []
@@ -366,8 +369,8 @@ def jaccard_components(
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
     )
-    frequent = frequent_shingles(texts.select("text"))
-    sets = stored(spark, summarise_sets(texts, frequent, percent), "shingle-sets")
+    ranks = spark.sparkContext.broadcast(frequency_ranks(texts.select("text")))
+    sets = stored(spark, summarise_sets(texts, ranks, percent), "shingle-sets")
     same = ["n", "sum_a", "sum_b"]
     classes = sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
     firsts = classes.select(F.col("first").alias("id")).distinct()

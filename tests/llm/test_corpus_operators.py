@@ -63,6 +63,12 @@ def test_join_finds_the_groups_of_all_pairs(docs, texts):
     assert got == groups_of_all_pairs(texts)
 
 
+def test_order_of_shingles_does_not_depend_on_partitions(docs):
+    texts = docs.select("text")
+    ranks = [ngram_join.frequency_ranks(texts.repartition(n)) for n in (1, 17)]
+    assert (ranks[0] == ranks[1]).all() and (np.sort(ranks[0]) == np.arange(len(ranks[0]))).all()
+
+
 def test_join_links_members_whose_leaders_are_apart(spark, monkeypatch):
     rng = random.Random(5)
     texts = {}
