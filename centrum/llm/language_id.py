@@ -178,14 +178,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without rows that have no language: a null text, or one without a letter.  Columns are unchanged.
+    """``docs`` without rows that have no language: a null text, or one without a letter.
 
-    Rows without an id, and all rows if none is labelled for training, are judged by their letters alone.
+    A null ``lang`` is filled with the predicted language; other columns are unchanged.  Rows without an id, and all
+    rows if none is labelled for training, are judged by their letters alone.  Rows that repeat an id should hold the same text.
     """
     lettered = F.col("text").rlike(r"\p{L}")
     model = fit_languages(docs)
     if not model.families:
         return docs.where(lettered)
     known = identify(docs.where("doc_id is not null"), model).where(F.col("lang_pred") != UNKNOWN)
-    known = docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    known = docs.join(known.groupBy("doc_id").agg(F.min("lang_pred").alias("_found")), "doc_id")
+    known = known.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
     return known.unionAll(docs.where(F.col("doc_id").isNull() & lettered))

@@ -1,8 +1,8 @@
 """Exact removal of long repeated byte strings with a sparse suffix array.
 
 Every window of ``length`` bytes is represented by one anchor inside it: the
-start of its least-hashed substring of ANCHOR bytes.  Equal windows have
-equal anchors at equal places, so only anchors (about one in 140 bytes) are
+start of its least-hashed substring of a third of that length.  Equal windows have
+equal anchors at equal places, so only anchors (for 400 bytes, about one in 140) are
 shuffled, never positions.
 
 1. Neighbouring windows with one anchor form a stretch.  A stretch whose
@@ -32,7 +32,7 @@ from centrum.llm.components import maybe_among, one_row_per_id, stored
 from centrum.sources.tables import table
 
 LENGTH = 400
-ANCHOR = 128
+PASSAGE = 250  # bytes that a passage of 50 words has at least
 PLACE = np.uint64((1 << 21) - 1)
 
 
@@ -179,9 +179,10 @@ def repeated_windows(f: pd.DataFrame, length: int, anchor: int) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "first": place - high, "last": place - low})
 
 
-def repeated_stretches(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def repeated_stretches(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, first, last): every byte offset first..last of a text (id, text) starts a string of ``length`` bytes that occurs again."""
     spark = texts.sparkSession
+    anchor = length * 8 // 25
     found = stored(spark, stretches(texts, length, anchor), "stretches")
     shared = found.groupBy("anchor_hash").agg(
         F.count("*").alias("n"), (F.min("bytes_hash") != F.max("bytes_hash")).alias("mixed")
@@ -259,14 +260,14 @@ def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated strings cut from ``text`` and ``n_chars`` counted anew.
+def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
+    """``docs`` with strings of ``length`` bytes that occur twice cut from ``text``, and ``n_chars`` counted anew.
 
     Characters of which only some bytes remain go too.  Every row stays; a
     null text stays null.  Rows that repeat a doc_id should hold the same
     text and count as one.
     """
-    cut = cut_repeats(one_row_per_id(docs.where("doc_id is not null"))).where("n_removed > 0").select("doc_id", "kept")
+    cut = cut_repeats(one_row_per_id(docs.where("doc_id is not null")), length=length).where("n_removed > 0").select("doc_id", "kept")
     return (
         docs.join(cut, "doc_id", "left")
         .withColumn("text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(whole_characters(F.col("kept"))))

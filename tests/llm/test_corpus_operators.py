@@ -260,3 +260,19 @@ def test_rows_without_id_or_labels_keep_their_language(spark):
         kept = language_id.with_known_language(spark.createDataFrame(rows, SCHEMA)).collect()
         assert Counter((r.doc_id, r.text) for r in kept if r.doc_id is None) == Counter((None, t) for t in (texts[0], texts[3]))
         assert {r.doc_id for r in kept} == {*range(20), None}
+
+
+def test_missing_language_is_filled_with_the_predicted_one(spark):
+    texts = {"en": "the cat and the dog with what they think", "de": "der Hund und die Katze schlafen nicht"}
+    rows = [(i, texts[k], k if i < 90 else None, None, None) for i in range(100) for k in [("en", "de")[i % 2]]]
+    kept = language_id.with_known_language(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(i, ("en", "de")[i % 2]) for i in range(100)}
+
+
+def test_passages_of_fifty_words_are_cut_from_the_corpus(spark):
+    rng = random.Random(9)
+    passage, own = " ".join(words(rng, 51)), [" ".join(words(rng, 20)) for _ in range(6)]
+    rows = [(i, f"{t}{i}{passage}{i}{t}" if i < 3 else t, "en", None, None) for i, t in enumerate(own)]
+    kept = suffix_dedup.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: f"{t}{i}{i}{t}" if i < 3 else t for i, t in enumerate(own)}
+    assert all(r.n_chars == len(r.text) for r in kept if r.doc_id < 3)
