@@ -6,8 +6,8 @@ The join skips work by relations between sets:
   a cluster around that set, their leader, once their similarity is counted.
 * Every set lists its rarest shingles (as many as a similar set can't avoid)
   in an index.  Each index list holds one entry per cluster, ordered by set
-  size and cut into blocks; block pairs whose sizes rule out a link are
-  skipped as a whole, and then pairs that share too few lists.
+  size and cut into blocks; block pairs are skipped as a whole if their sizes,
+  or the shingles they have left from this one on, rule out a link.
 * Two clusters that meet in a list are compared by their leaders.  The
   answer decides for all their members: leaders that link join both
   clusters, leaders farther apart than the members' own distances allow rule
@@ -184,22 +184,17 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
 
 
-def tally(rows: list[np.ndarray]) -> np.ndarray:
-    """One row for each pair in columns 0 and 1, with the sum of column 2, the least of 3 and the most of 4."""
-    found = np.concatenate([np.zeros((0, 5), np.int64), *rows])
+def distinct_pairs(rows: list[np.ndarray]) -> np.ndarray:
+    """The different rows of arrays with two columns."""
+    found = np.concatenate([np.zeros((0, 2), np.int64), *rows])
     found = found[np.lexsort((found[:, 1], found[:, 0]))]
-    if not len(found):
-        return found
-    at = np.flatnonzero(np.r_[True, (found[1:, :2] != found[:-1, :2]).any(axis=1)])
-    hows = (np.add, np.minimum, np.maximum)
-    return np.c_[found[at, :2], *(how.reduceat(found[:, 2 + i], at) for i, how in enumerate(hows))]
+    return found[np.r_[True, (found[1:] != found[:-1]).any(axis=1)][: len(found)]]
 
 
 def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.ndarray]:
-    """Pairs of clusters that share index lists and whose sizes allow a link.
+    """Pairs of clusters that share an index list which can be the first that linked sets share.
 
-    Yields rows of two clusters, the number of lists shared, how many they must share for a link, and whether one of
-    these lists can be the first that linked sets share: both must then hold enough shingles from there on.
+    Their sizes must allow a link, and both must hold enough shingles from this one on.
     ``f`` holds one entry per row: shingle, cluster, least and most set size, most shingles left from this one on.
     Lists are cut into blocks; a pair of blocks is skipped by their joint bounds before any entries are paired.
     """
@@ -216,14 +211,15 @@ def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.nd
     left = np.repeat(np.cumsum(per), per) - np.arange(per.sum())
     # reduceat over [first, first + held): the odd entries of the result are the gaps
     cuts = np.c_[first, first + held].ravel()
-    low, high = (how.reduceat(np.r_[x, x[-1]], cuts)[::2] for how, x in ((np.minimum, least), (np.maximum, most)))
+    bounds = [how.reduceat(np.r_[x, x[-1]], cuts)[::2] for how, x in ((np.minimum, least), (np.maximum, most), (np.maximum, ahead))]
 
-    def allowed(i: np.ndarray, j: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return (100 * high[i] >= percent * low[j]) & (100 * high[j] >= percent * low[i])
+    def allowed(i: np.ndarray, j: np.ndarray, low: np.ndarray, high: np.ndarray, left: np.ndarray) -> np.ndarray:
+        shared = (100 + percent) * np.minimum(left[i], left[j]) >= percent * (low[i] + low[j])
+        return shared & (100 * high[i] >= percent * low[j]) & (100 * high[j] >= percent * low[i])
 
     for step in range(int(per.max())):
         i = np.flatnonzero(left > step)
-        i = i[allowed(i, i + step, low, high)]
+        i = i[allowed(i, i + step, *bounds)]
         for part in np.array_split(i, max(1, len(i) * block // (1 << 14))):
             counts = held[part] * held[part + step]
             pair = expand(np.zeros_like(part), counts)
@@ -231,14 +227,9 @@ def list_pairs(f: pd.DataFrame, percent: int, block: int = 32) -> Iterator[np.nd
             x = np.repeat(first[part], counts) + pair // wide
             y = np.repeat(first[part + step], counts) + pair % wide
             x, y = x[x < y], y[x < y]
-            fine = (cluster[x] != cluster[y]) & allowed(x, y, least, most)
-            x, y = x[fine], y[fine]
-            # beyond its index prefix, the larger set shares less than percent of its size
-            beyond = -(-percent * np.maximum(most[x], most[y]) // 100) - 1
-            enough = -(-percent * (least[x] + least[y]) // (100 + percent))
-            first_shared = np.minimum(ahead[x], ahead[y]) >= enough
-            x, y = cluster[x], cluster[y]
-            yield tally([np.c_[np.minimum(x, y), np.maximum(x, y), np.ones_like(x), enough - beyond, first_shared]])
+            fine = (cluster[x] != cluster[y]) & allowed(x, y, least, most, ahead)
+            x, y = cluster[x[fine]], cluster[y[fine]]
+            yield distinct_pairs([np.c_[np.minimum(x, y), np.maximum(x, y)]])
 
 
 def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFrame:
@@ -291,13 +282,11 @@ def meeting_clusters(members: DataFrame, postings: int, percent: int) -> DataFra
         for pairs in list_pairs(pd.DataFrame(columns), percent):
             waiting.append(pairs)
             if sum(map(len, waiting[1:])) > 1 << 20:
-                waiting = [tally(waiting)]
-        return pd.DataFrame(tally(waiting), columns=["a", "b", "shared", "need", "possible"])
+                waiting = [distinct_pairs(waiting)]
+        return pd.DataFrame(distinct_pairs(waiting), columns=["a", "b"])
 
     posted = members.select("cluster", "n", "prefix").mapInPandas(post, "slice long, entries binary")
-    met = posted.groupBy("slice").applyInPandas(meet, "a long, b long, shared long, need long, possible long")
-    met = met.groupBy("a", "b").agg(*(how(c).alias(c) for how, c in ((F.sum, "shared"), (F.min, "need"), (F.max, "possible"))))
-    return met.where("shared >= need and possible = 1").select("a", "b")
+    return posted.groupBy("slice").applyInPandas(meet, "a long, b long").distinct()
 
 
 def possible_members(apart: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
