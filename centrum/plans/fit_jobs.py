@@ -17,10 +17,12 @@ from pyspark.sql import types as T
 from centrum.functions.vectors import md5_rank_key
 from centrum.operators import assign as asg
 from centrum.operators import evaluate as ev
+from centrum.operators.large_models import assign_to_table, fit_table
 from centrum.plans import kmeans as km
+from centrum.plans.seeding import spread_seeds
 from centrum.sources import sinks
 from centrum.sources import text as txt
-from centrum.sources.tables import MAX_MODEL_CENTROIDS, current_points, table
+from centrum.sources.tables import MAX_INLINE_CENTROIDS, current_points, table
 
 FIT_SCHEMA = "cluster_id INT, centroid ARRAY<DOUBLE>, size BIGINT, iterations INT, converged BOOLEAN"
 
@@ -29,14 +31,19 @@ def _points(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     return current_points(table(spark, data_dir, "measurements"), extra=list(extra))
 
 
-def _start_set(spark: SparkSession, data_dir: str, start_set: str) -> list[tuple[int, list[float]]]:
-    """The centroids of one initial-centroid file, by line order (a few rows)."""
+def _start_table(spark: SparkSession, data_dir: str, start_set: str) -> DataFrame:
+    """(cluster_id, centroid) of one initial-centroid file."""
     lines = table(spark, data_dir, "start_lines").where(F.col("start_set") == start_set)
-    rows = txt.read_centroids(lines).limit(MAX_MODEL_CENTROIDS + 1).collect()
+    return txt.read_centroids(lines).select("cluster_id", "centroid")
+
+
+def _start_set(spark: SparkSession, data_dir: str, start_set: str) -> list[tuple[int, list[float]]]:
+    """The centroids of one small initial-centroid file, by line order."""
+    rows = _start_table(spark, data_dir, start_set).limit(MAX_INLINE_CENTROIDS + 1).collect()
     if not rows:
         raise ValueError(f"start set {start_set!r} has no centroids")
-    if len(rows) > MAX_MODEL_CENTROIDS:
-        raise ValueError(f"start set {start_set!r} has more than {MAX_MODEL_CENTROIDS} centroids")
+    if len(rows) > MAX_INLINE_CENTROIDS:
+        raise ValueError(f"start set {start_set!r} has more than {MAX_INLINE_CENTROIDS} centroids; use kmeans_fit_predict")
     return sorted((int(r.cluster_id), list(r.centroid)) for r in rows)
 
 
@@ -65,12 +72,21 @@ def kmeans_fit_reference_rule(spark: SparkSession, data_dir: str, k: int = 3, se
     return _fit_frame(spark, res)
 
 
-def kmeans_fit_predict(spark: SparkSession, data_dir: str, start_set: str = "start-00", max_iter: int = 100) -> DataFrame:
+def kmeans_fit_predict(
+    spark: SparkSession, data_dir: str, start_set: str = "start-00", max_iter: int = 100, inline: int = MAX_INLINE_CENTROIDS
+) -> DataFrame:
     """Fit from a given initial-centroid file and label every point with its final cluster.
 
     The final assignment is a lazy projection over the points, so the
-    labelled table is never gathered.
+    labelled table is never gathered.  Files of more than ``inline`` lines
+    stay a table throughout.
     """
+    start = _start_table(spark, data_dir, start_set)
+    if start.limit(inline + 1).count() > inline:
+        pts = km.persist_points(_points(spark, data_dir).select("features"), dim=0)
+        final, _, _ = fit_table(pts, start, max_iter=max_iter)
+        pts.unpersist()
+        return assign_to_table(_points(spark, data_dir), final).select("point_id", "cluster_id", "distance")
     init = _start_set(spark, data_dir, start_set)
     pts = km.persist_points(_points(spark, data_dir), dim=4)
     res = km.lloyd(pts, {km.SINGLE: init}, max_iter=max_iter, tol=1e-9, stop="all", final_sizes=False)
@@ -266,6 +282,28 @@ def kmeans_vectors(
     return _fit_frame(spark, res).select("cluster_id", "centroid", "size", "iterations")
 
 
+def kmeans_spread_seeds(
+    spark: SparkSession, data_dir: str, k: int = 16, seed: int = 42, max_iter: int = 60, out_dir: str | None = None
+) -> DataFrame:
+    """k-means over the valid 12-d point vectors from seeds spread by distance: centroid, size and squared error per cluster.
+
+    Rejected vectors and the initial centroids are written below ``out_dir``.
+    """
+    out_dir = out_dir or sinks.new_output_dir(spark, "spread_seeds")
+    valid, rejected = asg.split_valid(table(spark, data_dir, "point_vectors").select("vec_id", "features"), 12)
+    sinks.write_table(rejected.select("vec_id", "reason"), f"{out_dir}/rejected")
+    pts = km.persist_points(valid, dim=12)
+    try:
+        seeds = spread_seeds(pts, k, seed, id_col="vec_id")
+        sinks.write_table(spark.createDataFrame(seeds, "cluster_id INT, centroid ARRAY<DOUBLE>"), f"{out_dir}/initial_centroids")
+        res = km.lloyd(pts, {km.SINGLE: seeds}, max_iter=max_iter, tol=1e-9, final_sizes=False)
+        stats = km.pass_stats(pts, res.centroids, 12, with_sse=True)[km.SINGLE]
+    finally:
+        pts.unpersist()
+    rows = [(cid, res.centroids[km.SINGLE][cid], n, sse) for cid, (n, _, sse, _) in sorted(stats.items())]
+    return spark.createDataFrame(rows, "cluster_id INT, centroid ARRAY<DOUBLE>, size BIGINT, inertia DOUBLE")
+
+
 def _per_dataset_fit(spark: SparkSession, data_dir: str, k: int, max_iter: int, extra=()):
     pts = km.persist_points(_points(spark, data_dir, extra=["dataset", *extra]), dim=4)
     seeds = km.sample_seeds(pts, k, 42, group_col="dataset")

@@ -23,16 +23,19 @@ from centrum.operators import assign as asg
 from centrum.operators import compare as cmp
 from centrum.operators import evaluate as ev
 from centrum.operators import quality as q
+from centrum.operators.large_models import assign_to_table
 from centrum.sources import sinks
 from centrum.sources import text as txt
 from centrum.sources.tables import (
     DIMS,
+    MAX_INLINE_CENTROIDS,
     current_labels,
     current_measurements,
     current_memberships,
     current_points,
     features_col,
     model_centroids,
+    model_table,
     models_like,
     run_membership,
     table,
@@ -80,19 +83,29 @@ def point_centroid_distances(spark: SparkSession, data_dir: str, model_id: str =
 
 
 def assign_nearest(
-    spark: SparkSession, data_dir: str, model_id: str = "m-12d-1", rejected_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str = "m-12d-1",
+    rejected_dir: str | None = None,
+    inline: int = MAX_INLINE_CENTROIDS,
 ) -> DataFrame:
-    """Nearest centroid of a 12-d model for each valid point vector.
+    """Nearest centroid of a saved model for each valid point vector.
+
+    A model of more than ``inline`` centroids stays a table.
 
     Vectors that cannot be measured (null, wrong length, null or non-finite
     element) are written with their vec_id and reason to a rejected table.
     """
     vecs = table(spark, data_dir, "point_vectors").select("vec_id", "features")
-    cents = _model(spark, data_dir, model_id)
-    valid, rejected = asg.split_valid(vecs, len(cents[0][1]))
+    model = model_table(table(spark, data_dir, "centroid_sets"), model_id)
+    large = model.limit(inline + 1).count() > inline
+    cents = [] if large else _model(spark, data_dir, model_id)
+    valid, rejected = asg.split_valid(vecs, len(model.first().centroid if large else cents[0][1]))
     sinks.write_table(
         rejected.select("vec_id", "reason"), rejected_dir or sinks.new_output_dir(spark, "rejected_vectors")
     )
+    if large:
+        return assign_to_table(valid, model).select("vec_id", "cluster_id", "distance")
     return asg.assign_nearest(valid, cents, keep=["vec_id"])
 
 

@@ -25,8 +25,8 @@ DIMS = ("dim1", "dim2", "dim3", "dim4")
 # can hold them.
 FIXED_WIDTH = (T.NumericType, T.TimestampType, T.BooleanType, T.DateType)
 
-# Saved models bigger than this are not inlined into a plan.
-MAX_MODEL_CENTROIDS = 100_000
+# Models bigger than this stay tables; smaller ones are written into the plan.
+MAX_INLINE_CENTROIDS = 2_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,24 +124,22 @@ def run_membership(assignments: DataFrame, run_id: str, keep_null: bool = False)
     return out if keep_null else out.where(F.col("cluster_id").isNotNull())
 
 
+def model_table(centroid_sets: DataFrame, model_id: str) -> DataFrame:
+    """(cluster_id, centroid) of one saved model, of any size."""
+    return centroid_sets.where(F.col("model_id") == F.lit(model_id)).select("cluster_id", "centroid").dropDuplicates(["cluster_id"])
+
+
 def model_centroids(centroid_sets: DataFrame, model_id: str) -> list[tuple[int, list[float]]]:
     """The k centroids of one saved model, ordered by cluster_id.
 
     A model is a handful of rows; they are brought to the driver so they can
     be inlined into the assignment plan, and the size is checked first.
     """
-    rows = (
-        centroid_sets.where(F.col("model_id") == F.lit(model_id))
-        .select("cluster_id", "centroid")
-        .dropDuplicates(["cluster_id"])
-        .orderBy("cluster_id")
-        .limit(MAX_MODEL_CENTROIDS + 1)
-        .collect()
-    )
+    rows = model_table(centroid_sets, model_id).orderBy("cluster_id").limit(MAX_INLINE_CENTROIDS + 1).collect()
     if not rows:
         raise ValueError(f"model {model_id!r} has no centroids")
-    if len(rows) > MAX_MODEL_CENTROIDS:
-        raise ValueError(f"model {model_id!r} has more than {MAX_MODEL_CENTROIDS} centroids")
+    if len(rows) > MAX_INLINE_CENTROIDS:
+        raise ValueError(f"model {model_id!r} has more than {MAX_INLINE_CENTROIDS} centroids")
     return [(int(r.cluster_id), [float(x) for x in r.centroid]) for r in rows]
 
 
@@ -151,11 +149,11 @@ def models_like(centroid_sets: DataFrame, prefix: str) -> dict[str, list[tuple[i
         centroid_sets.where(F.col("model_id").startswith(prefix))
         .select("model_id", "cluster_id", "centroid")
         .dropDuplicates(["model_id", "cluster_id"])
-        .limit(MAX_MODEL_CENTROIDS + 1)
+        .limit(MAX_INLINE_CENTROIDS + 1)
         .collect()
     )
-    if len(rows) > MAX_MODEL_CENTROIDS:
-        raise ValueError(f"models {prefix!r}* exceed {MAX_MODEL_CENTROIDS} centroids")
+    if len(rows) > MAX_INLINE_CENTROIDS:
+        raise ValueError(f"models {prefix!r}* exceed {MAX_INLINE_CENTROIDS} centroids")
     out: dict[str, list[tuple[int, list[float]]]] = {}
     for r in rows:
         out.setdefault(r.model_id, []).append((int(r.cluster_id), [float(x) for x in r.centroid]))
