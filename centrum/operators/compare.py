@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +81,79 @@ def compare_by_features(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) ->
     return _best_match(overlap, sizes_a, sizes_b, list(keys))
 
 
+def best_numbering(shared: Sequence[Sequence[int]]) -> list[int]:
+    """A different column for every row, with the largest total; of several, the one whose first rows have the lowest columns.
+
+    There are at least as many columns as rows.  Rows enter one by one along the cheapest chain of changes.  Costs
+    are whole numbers in which the order of columns counts less than any difference in the total.
+    """
+    n, m = len(shared), len(shared[0])
+    cost = [[j * (m + 1) ** (n - 1 - i) - x * (m + 1) ** (n + 1) for j, x in enumerate(row)] for i, row in enumerate(shared)]
+    of_row, of_column, owner = [0] * n, [0] * (m + 1), [-1] * (m + 1)
+    for row in range(n):
+        owner[m], column = row, m
+        slack, before, done = [None] * m, [m] * m, [False] * (m + 1)
+        while owner[column] >= 0:
+            done[column], i = True, owner[column]
+            for j in range(m):
+                if not done[j]:
+                    gap = cost[i][j] - of_row[i] - of_column[j]
+                    if slack[j] is None or gap < slack[j]:
+                        slack[j], before[j] = gap, column
+            nearest = min((j for j in range(m) if not done[j]), key=slack.__getitem__)
+            step = slack[nearest]
+            for j in range(m + 1):
+                if done[j]:
+                    of_row[owner[j]] += step
+                    of_column[j] -= step
+                elif j < m:
+                    slack[j] -= step
+            column = nearest
+        while column != m:
+            owner[column], column = owner[before[column]], before[column]
+        owner[m] = -1
+    numbers = [0] * n
+    for j, i in enumerate(owner[:m]):
+        if i >= 0:
+            numbers[i] = j
+    return numbers
+
+
+def align_numbers(members: DataFrame, keys: Sequence[str], run_col: str = "run_name") -> DataFrame:
+    """(keys, run, cluster_id, aligned_id, size, shared): clusters of all runs numbered like those of the first run.
+
+    ``members`` holds ``keys``, the run, ``cluster_id`` (from 0) and ``features``, a row per member.  The first run by
+    name is the base and keeps its numbers.  The other runs get the one-to-one numbering with the largest
+    overlap, in which equal vectors are interchangeable.  Only the overlaps of a run, k x k numbers, meet in one task.
+    """
+    keys = list(keys)
+    counts = members.groupBy(*keys, run_col, "cluster_id", "features").agg(F.count("*").alias("n"))
+    bases = members.groupBy(*keys).agg(F.min(run_col).alias(run_col))
+    base = counts.join(bases, [*keys, run_col]).select(*keys, "features", F.col("cluster_id").alias("base_id"), F.col("n").alias("base_n"))
+    clusters = base.groupBy(*keys).agg((F.max("base_id") + 1).alias("base_k"))
+    shared = counts.join(base, [*keys, "features"]).groupBy(*keys, run_col, "cluster_id", "base_id")
+    shared = shared.agg(F.sum(F.least("n", "base_n")).alias("shared"))
+    sizes = counts.groupBy(*keys, run_col, "cluster_id").agg(F.sum("n").alias("size"))
+    cells = sizes.join(shared, [*keys, run_col, "cluster_id"], "left").join(clusters, keys)
+    cells = cells.join(bases.withColumnRenamed(run_col, "base_run"), keys)
+
+    def number(f: pd.DataFrame) -> pd.DataFrame:
+        out = f.drop_duplicates("cluster_id").sort_values("cluster_id")[[*keys, run_col, "cluster_id", "size"]].reset_index(drop=True)
+        overlap = [[0] * max(int(f["base_k"].iat[0]), len(out)) for _ in range(len(out))]
+        place = {c: i for i, c in enumerate(out["cluster_id"])}
+        for c, j, n in f[["cluster_id", "base_id", "shared"]].dropna().itertuples(index=False):
+            overlap[place[c]][int(j)] = int(n)
+        is_base = f[run_col].iat[0] == f["base_run"].iat[0]
+        numbers = [int(c) for c in out["cluster_id"]] if is_base else best_numbering(overlap)
+        return out.assign(aligned_id=numbers, shared=[row[j] for row, j in zip(overlap, numbers, strict=True)])
+
+    types = {f.name: f.dataType.simpleString() for f in members.schema.fields}
+    columns = [f"`{c}` {types[c]}" for c in [*keys, run_col]]
+    schema = ", ".join([*columns, "cluster_id int, size long, aligned_id int, shared long"])
+    found = cells.groupBy(*keys, run_col).applyInPandas(number, schema)
+    return found.select(*keys, run_col, "cluster_id", "aligned_id", "size", "shared")
+
+
 def adjusted_rand_index(a: DataFrame, b: DataFrame, on: str = "point_id") -> DataFrame:
     """Pair-counting agreement of two clusterings over the points both hold.
 

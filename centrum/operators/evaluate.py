@@ -14,8 +14,11 @@ joins are against per-label and per-cluster summaries, which are small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,5 +114,41 @@ def score(
     )
 
 
+DRAWS = 20_000
+SCORES = ("precision", "recall", "f_score")
+
+
+def score_intervals(counts: DataFrame, supports: DataFrame, keys: Sequence[str] = ("run_id", "cluster_id"), percent: float = 95) -> DataFrame:
+    """Bounds that hold ``percent`` percent of each score if all labelled points were drawn anew, with repeats.
+
+    A cluster keeps its majority label.  Its scores then depend on four numbers only: its points with that label, its
+    others, the label's points elsewhere, and the rest.  These are drawn together, so no point is read twice.  Draws
+    without a defined score don't count.  ``counts`` are contingency cells, ``supports`` the points per label.
+    """
+    total = supports.agg(F.sum("support").alias("total"))
+    cells = majority(counts, keys).join(supports, "label").crossJoin(F.broadcast(total))  # a single number
+
+    def bounds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tail = (100 - percent) / 200
+        for f in frames:
+            rows = []
+            for r in f.itertuples(index=False):
+                rng = np.random.default_rng(zlib.crc32(repr([str(getattr(r, k)) for k in keys]).encode()))
+                parts = np.array([r.hits, r.size - r.hits, r.support - r.hits, r.total - r.size - r.support + r.hits])
+                hits, others, elsewhere, _ = rng.multinomial(r.total, parts / r.total, DRAWS).T
+                row = []
+                for of, there in ((hits + others, hits + others > 0), (hits + elsewhere, hits + elsewhere > 0), (hits + (others + elsewhere) / 2, hits > 0)):
+                    score = hits[there] / of[there]
+                    row += np.quantile(score, [tail, 1 - tail]).tolist() if len(score) else [None, None]
+                rows.append(row)
+            names = [f"{s}_{end}" for s in SCORES for end in ("low", "high")]
+            yield pd.concat([f[[*keys, "label", "size"]].reset_index(drop=True), pd.DataFrame(rows, columns=names, dtype=float)], axis=1)
+
+    types = {f.name: f.dataType.simpleString() for f in cells.schema.fields}
+    columns = [f"`{c}` {types[c]}" for c in [*keys, "label", "size"]]
+    columns += [f"{s}_{end} double" for s in SCORES for end in ("low", "high")]
+    return cells.mapInPandas(bounds, ", ".join(columns))
+
+
 def cluster_name(cluster_col: str = "cluster_id"):
     return F.concat(F.lit("Cluster_"), F.col(cluster_col).cast("string"))

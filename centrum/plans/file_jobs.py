@@ -26,15 +26,23 @@ def _vectors(lines: DataFrame) -> DataFrame:
     return status.where(F.col("status") == "ok").select("source_file", "features")
 
 
+def _all_cluster_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the cluster files of all runs."""
+    columns = ["source_file", "run_name", "line_no", "value"]
+    return table(spark, data_dir, "cluster_lines").select(*columns).unionByName(table(spark, data_dir, "seeded_cluster_lines").select(*columns))
+
+
+def align_cluster_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the clusters of all runs over a specimen file alike, so that they can be compared number by number."""
+    return cmp.align_numbers(txt.read_clusters(_all_cluster_lines(spark, data_dir), keep=("source_file",)), ["source_file"])
+
+
 def unknown_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster-file members that their specimen file does not hold, with how often they are listed.
 
     A lookup by coordinates fails for these, so their cluster can't be scored.
     """
-    columns = ["source_file", "run_name", "line_no", "value"]
-    lines = table(spark, data_dir, "cluster_lines").select(*columns).unionByName(
-        table(spark, data_dir, "seeded_cluster_lines").select(*columns)
-    )
+    lines = _all_cluster_lines(spark, data_dir)
     keys = ["source_file", "run_name", "cluster_id", "features"]
     listed = txt.read_clusters(lines, keep=("source_file",)).groupBy(*keys).agg(F.count("*").alias("members"))
     known = _vectors(table(spark, data_dir, "specimen_lines"))

@@ -215,6 +215,13 @@ def score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95 % intervals for the scores of every cluster of every stored run, to tell real differences from chance."""
+    labels = current_labels(_measurements(spark, data_dir))
+    counts = ev.contingency_counts(_members(spark, data_dir).join(labels, "point_id"))
+    return ev.score_intervals(counts, ev.label_sizes(labels))
+
+
 def evaluate_clustering(spark: SparkSession, data_dir: str, model_id: str = "m-12d-1") -> DataFrame:
     """Score a saved 12-d model's assignment of the point vectors against their grades."""
     vecs = table(spark, data_dir, "point_vectors").select("vec_id", "features", "label")
