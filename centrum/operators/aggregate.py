@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centrum.functions.exact_sums import exact_mean, exact_sum
 from centrum.functions.text import format_vector
 
 
@@ -29,8 +30,8 @@ def cluster_sizes(memberships: DataFrame, keys: Sequence[str] = ("run_id", "clus
 def cluster_sums(
     members: DataFrame, dim: int = 4, keys: Sequence[str] = ("run_id", "cluster_id")
 ) -> DataFrame:
-    """Element-wise sum of the members' vectors per cluster."""
-    aggs = [F.sum(F.col("features")[i]).alias(f"_s{i}") for i in range(dim)]
+    """Element-wise sum of the members' vectors per cluster, the same in any order of rows."""
+    aggs = [exact_sum(F.col("features")[i]).alias(f"_s{i}") for i in range(dim)]
     return members.groupBy(*keys).agg(*aggs).select(
         *keys, F.array(*[F.col(f"_s{i}") for i in range(dim)]).alias("total")
     )
@@ -39,8 +40,8 @@ def cluster_sums(
 def cluster_means(
     members: DataFrame, dim: int = 4, keys: Sequence[str] = ("run_id", "cluster_id")
 ) -> DataFrame:
-    """Element-wise mean of the members' vectors and their count per cluster."""
-    aggs = [F.avg(F.col("features")[i]).alias(f"_m{i}") for i in range(dim)]
+    """Element-wise mean of the members' vectors and their count per cluster, the same in any order of rows."""
+    aggs = [exact_mean(F.col("features")[i]).alias(f"_m{i}") for i in range(dim)]
     return members.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("size")).select(
         *keys, F.array(*[F.col(f"_m{i}") for i in range(dim)]).alias("centroid"), "size"
     )

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centrum.functions.exact_sums import exact_mean
 from centrum.functions.vectors import (
     Centroids,
     candidates,
@@ -62,8 +63,8 @@ def split_valid(points: DataFrame, dim: int | None = None) -> tuple[DataFrame, D
 
 
 def cluster_update(assigned: DataFrame, dim: int, keys: Sequence[str] = ("cluster_id",)) -> DataFrame:
-    """Per cluster: member count and element-wise mean of the members."""
-    aggs = [F.count(F.lit(1)).alias("size")] + [F.avg(F.col("features")[i]).alias(f"_m{i}") for i in range(dim)]
+    """Per cluster: member count and element-wise mean of the members, the same in any order of rows."""
+    aggs = [F.count(F.lit(1)).alias("size")] + [exact_mean(F.col("features")[i]).alias(f"_m{i}") for i in range(dim)]
     return assigned.groupBy(*keys).agg(*aggs).select(
         *keys, F.array(*[F.col(f"_m{i}") for i in range(dim)]).alias("new_centroid"), "size"
     )
@@ -89,8 +90,7 @@ def centroid_shift(points: DataFrame, centroids: Centroids) -> DataFrame:
 # Total centroid coordinates over all models up to which the one-scan
 # convergence check unrolls every distance.  Beyond it the generated method
 # is too large for the JVM to compile to native code, and walking a folded
-# literal is faster (about 2.7 s against 3.9 s for 204 coordinates over
-# 180k points).
+# literal is faster.
 MODELS_UNROLL_LIMIT = 64
 
 
