@@ -36,6 +36,7 @@ TOP = 2000
 ROUNDS = ((1,), (2,), (3, 4, 5))
 PART_MASS = 1 << 22
 FLUSH = 1 << 22
+NAMES = 1 << 19
 FILTER_BITS = 27
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 OUTSIDE_WORDS = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
@@ -111,9 +112,11 @@ def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], known, mass: int, th
 
     Each hash partition gets more counters than twice its share of ``mass``, the most runs there can be, divided by
     the threshold.  Every count lost is lost by that many runs at once, so no run can lose ``threshold`` counts.
+    Leading bits of a hash name its partition, and only the next 32 travel: runs that these don't tell apart count together.
     """
-    parts = 1 + mass // PART_MASS
-    capacity = 2 * mass // (parts * threshold) + 1
+    bits = max(1, (mass // PART_MASS).bit_length())
+    capacity = 2 * mass // (threshold << bits) + 1
+    rest = np.uint64(32 - bits)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held = PrefixHashes(), []
@@ -121,14 +124,15 @@ def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], known, mass: int, th
         def summary() -> pa.RecordBatch:
             codes, counts = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            part = ((codes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            part = codes >> np.uint64(64 - bits)
+            short = (codes >> rest).astype("<u4")
             rows = []
             cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
             for a, b in zip(cuts, np.r_[cuts[1:], len(codes)], strict=True):
                 lost = lost_counts(counts[a:b], capacity)
                 keep = counts[a:b] > lost
                 left = (counts[a:b][keep] - lost).astype("<i4")
-                rows.append((int(part[a]), lost, codes[a:b][keep].tobytes(), left.tobytes()))
+                rows.append((int(part[a]), lost, short[a:b][keep].tobytes(), left.tobytes()))
             return pa.record_batch(dict(zip(("part", "lost", "codes", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
 
         for batch in batches:
@@ -142,14 +146,15 @@ def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], known, mass: int, th
             yield summary()
 
     def merge(f: pd.DataFrame) -> pd.DataFrame:
-        codes = np.frombuffer(b"".join(f["codes"]), np.uint64)
+        codes = np.frombuffer(b"".join(f["codes"]), "<u4")
         counts = np.frombuffer(b"".join(f["counts"]), "<i4").astype(np.int64)
         lost = int(f["lost"].sum())
         if lost >= threshold:
             raise ArithmeticError("hashes fell so unevenly that a frequent run may be lost; run again with another BASE")
         codes, of = np.unique(codes, return_inverse=True)
         total = np.bincount(of, counts, len(codes))
-        return pd.DataFrame({"code": codes[total + lost >= threshold].view(np.int64)})
+        found = codes[total + lost >= threshold].astype(np.uint64) << rest
+        return pd.DataFrame({"code": (found | np.uint64(int(f["part"].iat[0]) << (64 - bits))).view(np.int64)})
 
     summaries = texts.mapInArrow(summarise, "part long, lost long, codes binary, counts binary")
     return summaries.groupBy("part").applyInPandas(merge, "code long")
@@ -210,7 +215,7 @@ def count_phrases(texts: DataFrame, known, longest: int, mass: int, threshold: i
                         if code not in names:
                             phrase = data[words.start[i] : words.end[i + size - 1]].tobytes().lower().split()
                             names[code] = lang[row + int(words.text[i])].as_py(), b" ".join(phrase)
-                if len(names) > 1 << 17 or len(seen) > 1 << 12:
+                if len(names) > NAMES or len(seen) > 1 << 12:
                     yield counted()
         if seen:
             yield counted()
