@@ -13,6 +13,8 @@ to 2099) and long hexadecimal secrets.  Numbers that fail their check stay.
 
 from __future__ import annotations
 
+import functools
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -162,6 +164,22 @@ def date_pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(F.date_format(other, "yyyy-MM-dd"), value)
 
 
+def ssn_pseudonym(value: Column, key: str) -> Column:
+    """Another valid social security number.
+
+    Valid ones have an area from 001 to 899 but 666, a group from 01 and a serial from 0001; these are numbered without gaps.
+    """
+    area, group, serial = (F.substring(value, at, n).cast("long") for at, n in ((1, 3), (5, 2), (8, 4)))
+    place = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(other: Column) -> Column:
+        area = F.floor(other / (99 * 9999)) + 1
+        parts = (area + F.when(area >= 666, 1).otherwise(0), F.floor(other / 9999) % 99 + 1, other % 9999 + 1)
+        return F.concat_ws("-", *(F.lpad(x.cast("string"), n, "0") for x, n in zip(parts, (3, 2, 4), strict=True)))
+
+    return bound(permuted_number(place, key, 898 * 99, 9999), written)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value."""
     kind = lambda name: value.rlike(f"^(?:{PATTERNS[name]})$")
@@ -171,7 +189,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(F.instr(value, "@") > 0, F.concat(permuted_text(name, key, WORDS), F.substring(value, F.length(name) + 1, F.length(value))))
         .when(kind("phone"), F.concat(country, refilled(local, permuted_text(F.regexp_replace(local, "[^0-9]", ""), key, DIGITS))))
-        .when(kind("ssn"), permuted_text(value, key, DIGITS))
+        .when(kind("ssn"), ssn_pseudonym(value, key))
         .when(kind("date"), date_pseudonym(value, key))
         .when(kind("ip"), address_pseudonym(value, key))
         .when(kind("secret"), permuted_text(value, key, HEXADECIMAL))
@@ -187,9 +205,15 @@ def pseudonymised(text: Column, key: str) -> Column:
     return F.when(text.rlike("[0-9@]"), F.when(text.rlike(ANY), F.array_join(joined, "")).otherwise(text)).otherwise(text)
 
 
+@functools.cache
+def drawn_key() -> str:
+    """A random key, the same for as long as this process runs and then lost."""
+    return secrets.token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key from the session's settings.  Without one, pseudonyms are only as secret as this default."""
-    return spark.conf.get(KEY_SETTING, "no key set")
+    """The key from the session's settings, else a random one: then values are linked within this run only, and nobody can undo them."""
+    return spark.conf.get(KEY_SETTING, None) or drawn_key()
 
 
 def replace_personal_data(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -167,6 +168,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert tuple(days.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()) == (73049, 0, 73048)
 
 
+def test_social_security_numbers_stay_valid_and_distinct(spark):
+    # made-up numbers, the first and last valid ones among them
+    rows = [f"{a:03}-{g:02}-{s:04}" for a in (1, 665, 667, 899) for g in (1, 50, 99) for s in (1, *range(40, 9999, 83), 9999)]
+    docs = spark.createDataFrame([(r,) for r in rows], "text string")
+    got = [r.text for r in pseudonyms.replace_personal_data(docs).collect()]
+    assert all(re.fullmatch(pseudonyms.PATTERNS["ssn"], t) for t in got) and len(set(got)) == len(rows)
+
+
+def test_pseudonyms_depend_on_the_key(spark):
+    docs = spark.createDataFrame([("4111 1111 1111 1111",)], "text string")  # a made-up card number
+    got = [pseudonyms.replace_personal_data(docs).first().text for _ in range(2)]
+    try:
+        for key in ("one", "two"):
+            spark.conf.set(pseudonyms.KEY_SETTING, key)
+            got.append(pseudonyms.replace_personal_data(docs).first().text)
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert got[0] == got[1] and len(set(got)) == 3
+
+
 def test_card_numbers_beside_other_digits_get_pseudonyms(spark):
     # made-up card numbers, security codes, dates and phone numbers
     card = "4111 1111 1111 1111"
