@@ -22,6 +22,7 @@ from centrum.plans import kmeans as km
 from centrum.plans.seeding import spread_seeds
 from centrum.sources import sinks
 from centrum.sources import text as txt
+from centrum.sources.cluster_files import write_cluster_files
 from centrum.sources.tables import MAX_INLINE_CENTROIDS, current_points, table
 
 FIT_SCHEMA = "cluster_id INT, centroid ARRAY<DOUBLE>, size BIGINT, iterations INT, converged BOOLEAN"
@@ -428,8 +429,7 @@ def kmeans_text_job(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
             [("final", cid, v) for cid, v in res.single()], "file STRING, cluster_id INT, centroid ARRAY<DOUBLE>"
         )
         assigned = km.assign(pts, res.centroids).withColumn("file", F.lit("clusters"))
-        lines_out = sinks.cluster_file_lines(assigned, final.drop("file"), keys=("file",))
-        sinks.write_lines(lines_out, f"{root}/clusters", "file", "cluster_id")
+        write_cluster_files(assigned, final.drop("file"), f"{root}/clusters", "file")
         sinks.write_centroids(final, f"{root}/final_centroids", key="file")
         sinks.write_report(
             spark,

@@ -68,8 +68,10 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def with_file_names(lines: DataFrame) -> DataFrame:
     """Scanned lines with short file names: the value of a ``source_file=`` folder if there is one, else the file's own name."""
-    path = F.url_decode(F.regexp_replace("source_file", r"\+", "%2B"))
+    decoded = lambda c: F.try_url_decode(F.regexp_replace(c, r"\+", "%2B"))
+    path = decoded(F.col("source_file"))
     folder = F.regexp_extract(path, "/source_file=([^/]+)/[^/]+$", 1)
+    folder = F.coalesce(decoded(folder), folder)  # a folder name is encoded once more than the path
     return lines.withColumn("source_file", F.when(folder != "", folder).otherwise(F.substring_index(path, "/", -1)))
 
 
