@@ -191,13 +191,15 @@ def read_clusters(lines: DataFrame, run_col: str = "run_name", keep: tuple[str,
     centre = F.regexp_extract(v, CLUSTER_LINE_PATTERN, 1)
     members = F.regexp_extract(v, CLUSTER_LINE_PATTERN, 2)
     fail = F.raise_error(F.concat(F.lit("not a cluster line: "), F.substring(v, 1, 80)))
-    base = lines.select(
+    # All that needs the whole line is done before the members are unpacked, so that no member's row carries the line.
+    parts = lines.select(
         run_col,
         *keep,
         (F.col("line_no") - 1).cast("int").alias("cluster_id"),
         F.when(matched, parse_vector(centre)).otherwise(fail).alias("centroid"),
-        F.explode(F.split(members, "#", -1)).alias("_m"),
+        F.split(members, "#", -1).alias("_members"),
     )
+    base = parts.select(run_col, *keep, "cluster_id", "centroid", F.explode("_members").alias("_m"))
     vec = parse_vector(F.col("_m"))
     bad = F.raise_error(F.concat(F.lit("not a member vector: "), F.substring(F.col("_m"), 1, 80)))
     out = base.select(

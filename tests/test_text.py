@@ -106,6 +106,18 @@ def test_cluster_line_round_trip(spark):
     ]
 
 
+def test_cluster_members_do_not_carry_their_line(spark):
+    # a line is as long as its cluster is large, so copying it to every member takes the square of that
+    rows = lines(spark, ["(1.5,2#,1,2#3,4)", "(0,0#,5,6)"]).withColumnRenamed("source_file", "run_name")
+    found = txt.read_clusters(rows)
+    assert sorted((r.cluster_id, r.centroid, r.features) for r in found.collect()) == [
+        (0, [1.5, 2.0], [1.0, 2.0]), (0, [1.5, 2.0], [3.0, 4.0]), (1, [0.0, 0.0], [5.0, 6.0]),
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    unpacked, _ = plan.split("Generate explode", 1)
+    assert "value#" not in unpacked
+
+
 def test_read_clusters_fails_on_other_form(spark):
     df = spark.createDataFrame([("r", 1, "1.0,2.0#3.0,4.0")], "run_name STRING, line_no INT, value STRING")
     with pytest.raises(Exception):
