@@ -42,7 +42,7 @@ PIECES = "piece_bpe_32k.model"
 # how vocabulary A takes texts apart before it merges bytes
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 COMMON = re.compile("[\0-\u052f]*[!-~]")
-RUN = 1 << 22
+RUN = 1 << 21
 WORK = 64
 WIDE = 1 << 12
 B_BITS = 20  # a pair's code is the A token's id, then so many bits with the B token's id
@@ -215,42 +215,48 @@ class Run(NamedTuple):
     times: np.ndarray
 
 
+def align_run(row: int, data: np.ndarray, offsets: np.ndarray, there: np.ndarray, aligner: Aligner) -> Run:
+    """Align whole texts laid end to end, each after a space; ``there`` tells which are more than that space."""
+    n = len(offsets) - 1
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
+    cut[offsets[1:] - 1] = False  # a last space alone would be nothing to B, which adds one itself
+    cut[offsets] = True
+    start = np.flatnonzero(cut)
+    text = np.searchsorted(offsets, start[:-1], "right") - 1
+    buffers = [None, pa.py_buffer(start.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    coded = pa.Array.from_buffers(pa.string(), len(start) - 1, buffers).dictionary_encode()
+    found, of = aligner.align(coded.dictionary), coded.indices.to_numpy()
+
+    fine = there.copy()
+    fine[text[~found.fine[of]]] = False
+    of, text = of[fine[text]], text[fine[text]]
+    n_a, n_b, n_groups = (np.bincount(text, x[of], n).astype(np.int64) for x in (found.n_a, found.n_b, found.n_groups))
+    stops = np.searchsorted(text, np.arange(n + 1)).tolist()
+    names = [*map(found.groups.__getitem__, of.tolist())]
+    groups = ["".join(names[p:q])[:-1] for p, q in zip(stops[:-1], stops[1:], strict=True)]
+
+    same, often = np.unique(text * len(found.fine) + of, return_counts=True)
+    text, of = np.divmod(same, len(found.fine))
+    begin = np.r_[0, found.link_ends][of]
+    size = found.link_ends[of] - begin
+    link = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+    key = (np.repeat(text, size) << (2 * B_BITS)) + found.pairs[link]
+    order = np.argsort(key)
+    key, times = key[order], (np.repeat(often, size) * found.times[link])[order]
+    at = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+    text, pair = key[at] >> (2 * B_BITS), key[at] & ((1 << (2 * B_BITS)) - 1)
+    return Run(row, n_a, n_b, n_groups, groups, text, pair, np.add.reduceat(times, at) if len(at) else times)
+
+
 def aligned_runs(texts: pa.Array, aligner: Aligner) -> Iterator[Run]:
     """Align every text with a space before it.  A null or empty text has no tokens."""
     there = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False).to_numpy(zero_copy_only=False)
     nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
     spaced = pc.binary_join_element_wise(nothing, texts.cast(pa.large_string()).fill_null(""), space)
     for row, data, offsets in text_runs(spaced, RUN):
-        n = len(offsets) - 1
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
-        cut[offsets[1:] - 1] = False  # a last space alone would be nothing to B, which adds one itself
-        cut[offsets] = True
-        start = np.flatnonzero(cut)
-        text = np.searchsorted(offsets, start[:-1], "right") - 1
-        buffers = [None, pa.py_buffer(start.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
-        coded = pa.Array.from_buffers(pa.string(), len(start) - 1, buffers).dictionary_encode()
-        found, of = aligner.align(coded.dictionary), coded.indices.to_numpy()
-
-        fine = there[row : row + n].copy()
-        fine[text[~found.fine[of]]] = False
-        of, text = of[fine[text]], text[fine[text]]
-        n_a, n_b, n_groups = (np.bincount(text, x[of], n).astype(np.int64) for x in (found.n_a, found.n_b, found.n_groups))
-        stops = np.searchsorted(text, np.arange(n + 1)).tolist()
-        names = [*map(found.groups.__getitem__, of.tolist())]
-        groups = ["".join(names[p:q])[:-1] for p, q in zip(stops[:-1], stops[1:], strict=True)]
-
-        same, often = np.unique(text * len(found.fine) + of, return_counts=True)
-        text, of = np.divmod(same, len(found.fine))
-        begin = np.r_[0, found.link_ends][of]
-        size = found.link_ends[of] - begin
-        link = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        key = (np.repeat(text, size) << (2 * B_BITS)) + found.pairs[link]
-        order = np.argsort(key)
-        key, times = key[order], (np.repeat(often, size) * found.times[link])[order]
-        at = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
-        text, pair = key[at] >> (2 * B_BITS), key[at] & ((1 << (2 * B_BITS)) - 1)
-        yield Run(row, n_a, n_b, n_groups, groups, text, pair, np.add.reduceat(times, at) if len(at) else times)
+        # a call of its own, so that the arrays of one run are gone before the next
+        yield align_run(row, data, offsets, there[row : row + len(offsets) - 1], aligner)
 
 
 def read_tokenizers(spark: SparkSession, folder: str | None = None):

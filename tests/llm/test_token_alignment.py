@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from centrum.llm import token_alignment
@@ -71,6 +73,25 @@ def test_alignment_is_that_of_the_libraries(spark, texts, most_pairs, monkeypatc
         assert tuple(r)[1:] == want[r.doc_id], texts[r.doc_id]
 
 
+def test_a_run_is_gone_before_the_next_begins(texts, monkeypatch):
+    monkeypatch.setattr(token_alignment, "RUN", 1 << 12)
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, token_alignment.BYTE_BPE), encoding="utf-8") as a, open(os.path.join(folder, token_alignment.PIECES), "rb") as b:
+        aligner = token_alignment.aligner_of(a.read(), b.read())
+    align, earlier, left = aligner.align, [], []
+
+    def watched(stretches):
+        left.append(sum(ref() is not None for ref in earlier))
+        found = align(stretches)
+        earlier.append(weakref.ref(found.pairs))
+        return found
+
+    monkeypatch.setattr(aligner, "align", watched)
+    for _ in token_alignment.aligned_runs(pa.array(texts), aligner):
+        pass
+    assert len(left) > 5 and not any(left)
+
+
 def test_shared_ends_are_those_of_both_sets():
     rng = np.random.default_rng(2)
     for work in (1, 3, 64):
