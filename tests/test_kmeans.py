@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from centrum.plans import fit_jobs
 from centrum.plans import kmeans as km
@@ -269,3 +270,26 @@ def test_fit_predict_labels_every_point(spark, sf_mid, mid_points):
     for i, l, d in zip(ids, lab, dist):
         assert got[i].cluster_id == l
         assert got[i].distance == pytest.approx(d, rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_points_measured_in_blocks_give_the_same_statistics(spark, shared, monkeypatch):
+    monkeypatch.setattr(km, "BLOCK_CELLS", 100)  # many blocks
+    n = F.col("id")
+    points = spark.range(500).select(F.array(*[(n * (i + 3) % 7).cast("double") for i in range(5)]).alias("features"))
+    points = km.persist_points(points, dim=5)
+    corners = {i: [float(i * (j + 2) % 7) for j in range(5)] for i in range(20, 0, -1)} | {30: [1e9] * 5, 31: [float(2 * j % 7) for j in range(2, 7)]}
+    fits = {"a": corners, "b": {4: corners[4], 2: corners[4], 9: corners[9]}} if shared else {km.SINGLE: corners}
+    found = km.pass_stats(points, fits, 5, shared=shared, with_sse=True)
+    again = km.block_stats(points, fits, 5)
+    assert all(again[g][c][3] == found[g][c][3] for g in fits for c in found[g])
+    assigned = km.assign(points, fits, shared=shared)
+    fit = F.col("_fit") if shared else F.lit(km.SINGLE)
+    squares = F.sum(F.col("distance") * F.col("distance")).alias("sse")
+    sums = [F.sum(F.col("features")[i]) for i in range(5)]
+    rows = assigned.groupBy(fit.alias("fit"), "cluster_id").agg(F.count("*").alias("n"), F.array(*sums).alias("sums"), squares).collect()
+    assert {(g, c) for g, own in found.items() for c in own} == {(r.fit, r.cluster_id) for r in rows}
+    for r in rows:
+        size, total, sse, _ = found[r.fit][r.cluster_id]
+        assert (size, total) == (r.n, r.sums) and sse == pytest.approx(r.sse)
+    points.unpersist()
