@@ -16,12 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from centrum.functions.text import format_vector, parse_vector
+from centrum.sources.sinks import new_output_dir, write_table
+
+CHUNK = 4 << 20
 
 # The writer travels to the executors as code, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,33 +42,63 @@ class WrittenFiles(WriterCommitMessage):
     moves: list[tuple[str, str]]
 
 
+def write_pieces(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Write sorted rows (folder, is_centroid, text) as one piece of each file, without what stands before the piece's first row.
+
+    Returns a row per piece: its folder, number and path, and whether its first and last rows are centroids.
+    """
+    system, base = file_system(root)
+    system.create_dir(base)
+    part, found, out = TaskContext.get().partitionId(), [], None
+    try:
+        for batch in batches:
+            texts: list[str] = []
+            for name, is_centroid, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if not found or name != found[-1]["folder"]:
+                    if out:
+                        out.write("".join(texts).encode())
+                        out.close()
+                    texts, piece = [], f"{base}/{uuid.uuid4().hex}"
+                    found.append({"folder": name, "part": part, "piece": piece, "opens": is_centroid})
+                    out = system.open_output_stream(piece)
+                else:
+                    texts.append(")\n(" if is_centroid else "#," if found[-1]["ends"] else "#")
+                texts.append(text)
+                found[-1]["ends"] = is_centroid
+            if out:
+                out.write("".join(texts).encode())
+    finally:
+        if out:
+            out.close()
+    if found:
+        yield pa.RecordBatch.from_pylist(found)
+
+
 class ClusterFileWriter(DataSourceArrowWriter):
-    """Writes rows (folder, is_centroid, text), sorted by file and cluster, a centroid before its members."""
+    """Joins pieces to files: rows (folder, before, piece) sorted by folder and place, ``before`` being the text between two pieces."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, pieces: str):
+        self.path, self.pieces = path, pieces
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         system, root = file_system(self.path)
-        moves, folder, out, after_centroid = [], None, None, False
+        source, _ = file_system(self.pieces)
+        moves, folder, out = [], None, None
         try:
             for batch in iterator:
-                pieces: list[str] = []
-                for name, is_centroid, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for name, before, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     if name != folder:
                         if out:
-                            out.write("".join([*pieces, ")\n"]).encode())
+                            out.write(b")\n")
                             out.close()
-                        pieces, folder, part = [], name, uuid.uuid4().hex
+                        folder, part = name, uuid.uuid4().hex
                         system.create_dir(f"{root}/{name}")
                         moves.append((f"{root}/{name}/_{part}", f"{root}/{name}/part-{part}.txt"))
                         out = system.open_output_stream(moves[-1][0])
-                    elif is_centroid:
-                        pieces.append(")\n")
-                    pieces += ["(" if is_centroid else "#," if after_centroid else "#", text]
-                    after_centroid = is_centroid
-                if out:
-                    out.write("".join(pieces).encode())
+                    out.write(before.encode())
+                    with source.open_input_stream(piece) as data:
+                        while some := data.read(CHUNK):
+                            out.write(some)
             if out:
                 out.write(b")\n")
         finally:
@@ -89,7 +122,7 @@ class ClusterFileSink(DataSource):
         return "cluster_files"
 
     def writer(self, schema, overwrite: bool) -> ClusterFileWriter:
-        return ClusterFileWriter(self.options["path"])
+        return ClusterFileWriter(self.options["path"], self.options["pieces"])
 
 
 def write_cluster_files(members: DataFrame, centroids: DataFrame, path: str, key: str) -> None:
@@ -98,9 +131,9 @@ def write_cluster_files(members: DataFrame, centroids: DataFrame, path: str, key
     ``members`` holds key, cluster_id and features; ``centroids`` holds
     cluster_id and centroid, and the key if files differ in it.  Clusters
     without members are left out; members are sorted by their text, repeats
-    kept.  A file is written by one task, which sorts on disk and holds one
-    batch of rows.  ``path`` must be a folder that all executors share and
-    that PyArrow can open.
+    kept.  Many tasks sort and write the pieces of a file, and one joins them,
+    a few megabytes at a time.  ``path`` and the session's work folder must be
+    folders that all executors share and that PyArrow can open.
     """
     keys = [c for c in (key, "cluster_id") if c in centroids.columns]
     used = members.select(key, "cluster_id").distinct().join(centroids.select(*keys, "centroid"), keys)
@@ -108,9 +141,21 @@ def write_cluster_files(members: DataFrame, centroids: DataFrame, path: str, key
     rows = rows.unionAll(members.select(key, "cluster_id", F.lit(False), format_vector(F.col("features"))))
     value = F.replace(F.replace(F.url_encode(F.col(key).cast("string")), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
     rows = rows.withColumn("folder", F.concat(F.lit(f"{key}="), F.coalesce(value, F.lit("__HIVE_DEFAULT_PARTITION__"))))
-    members.sparkSession.dataSource.register(ClusterFileSink)
-    rows = rows.repartition("folder").sortWithinPartitions("folder", "cluster_id", F.desc("is_centroid"), "text")
-    rows.select("folder", "is_centroid", "text").write.format("cluster_files").mode("append").save(path)
+    rows = rows.orderBy("folder", "cluster_id", F.desc("is_centroid"), "text").select("folder", "is_centroid", "text")
+
+    spark = members.sparkSession
+    root = new_output_dir(spark, "cluster_pieces")
+    schema = "folder string, part long, piece string, opens boolean, ends boolean"
+    pieces = rows.mapInArrow(lambda batches: write_pieces(batches, root), schema)
+    pieces = write_table(pieces, new_output_dir(spark, "cluster_piece_list"))  # one row per task and file
+    after_centroid = F.lag("ends").over(Window.partitionBy("folder").orderBy("part"))
+    before = F.when(after_centroid.isNull(), "(").when(F.col("opens"), ")\n(").when(after_centroid, "#,").otherwise("#")
+    pieces = pieces.withColumn("before", before).repartition("folder").sortWithinPartitions("folder", "part")
+    spark.dataSource.register(ClusterFileSink)
+    pieces.select("folder", "before", "piece").write.format("cluster_files").option("pieces", root).mode("append").save(path)
+    system, base = file_system(root)
+    if system.get_file_info(base).type == fs.FileType.Directory:
+        system.delete_dir(base)
 
 
 def count_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

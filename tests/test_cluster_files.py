@@ -36,6 +36,23 @@ def test_written_lines_equal_whole_lines(spark, clusters, tmp_path):
     assert not [p for p in Path(tmp_path / "out").rglob("_*")]
 
 
+def test_many_tasks_sort_and_write_one_file(spark, clusters, tmp_path, monkeypatch):
+    members, centroids = clusters
+    lists = []
+    monkeypatch.setattr(cluster_files, "write_table", lambda *a: lists.append(sinks.write_table(*a)) or lists[-1])
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions stay apart
+    try:
+        cluster_files.write_cluster_files(members, centroids, str(tmp_path / "out"), "source_file")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    pieces = lists[0].where("folder = 'source_file=big.data'").collect()
+    assert len(pieces) > 4 and not any(Path(r.piece).exists() for r in pieces)
+    expected = sinks.cluster_file_lines(members.where("source_file = 'big.data'"), centroids, ("source_file",))
+    file, = (tmp_path / "out" / "source_file=big.data").glob("part-*.txt")
+    assert file.read_text().splitlines() == [r.line for r in expected.orderBy("cluster_id").collect()]
+
+
 def test_a_line_shared_by_many_tasks_reads_the_same(spark, clusters, tmp_path):
     members, centroids = clusters
     cluster_files.write_cluster_files(members, centroids, str(tmp_path / "out"), "source_file")
