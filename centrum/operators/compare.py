@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from centrum.sources.sinks import new_output_dir, write_table
 
 def _best_match(overlap: DataFrame, sizes_a: DataFrame, sizes_b: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each cluster of A: the B cluster with the largest overlap (ties to lowest b).
@@ -128,7 +129,8 @@ def align_numbers(members: DataFrame, keys: Sequence[str], run_col: str = "run_n
     """
     keys = list(keys)
     counts = members.groupBy(*keys, run_col, "cluster_id", "features").agg(F.count("*").alias("n"))
-    bases = members.groupBy(*keys).agg(F.min(run_col).alias(run_col))
+    counts = write_table(counts, new_output_dir(members.sparkSession, "member_counts"))  # read five times below
+    bases = counts.groupBy(*keys).agg(F.min(run_col).alias(run_col))
     base = counts.join(bases, [*keys, run_col]).select(*keys, "features", F.col("cluster_id").alias("base_id"), F.col("n").alias("base_n"))
     clusters = base.groupBy(*keys).agg((F.max("base_id") + 1).alias("base_k"))
     shared = counts.join(base, [*keys, "features"]).groupBy(*keys, run_col, "cluster_id", "base_id")

@@ -34,7 +34,8 @@ def _all_cluster_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_cluster_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the clusters of all runs over a specimen file alike, so that they can be compared number by number."""
-    return cmp.align_numbers(txt.read_clusters(_all_cluster_lines(spark, data_dir), keep=("source_file",)), ["source_file"])
+    lines = _all_cluster_lines(spark, data_dir).repartition("source_file", "run_name", "line_no")  # few rows, but long ones
+    return cmp.align_numbers(txt.read_clusters(lines, keep=("source_file",)), ["source_file"])
 
 
 def unknown_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:

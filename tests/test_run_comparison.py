@@ -47,6 +47,21 @@ def test_runs_are_numbered_like_the_first(spark):
                 assert found[file, run, c] == (j, held[file, run, c].total(), overlap[c][j])
 
 
+def test_members_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "source_file string, run_name string, cluster_id int, features array<double>"
+    rows = [("f", run, i % 2, [float(i)]) for run in "abc" for i in range(10)]
+    members = spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+    assert len(align_numbers(members, ["source_file"]).collect()) == 6
+    assert read.value == 30
+
+
 def test_file_runs_have_distinct_numbers(spark, sf_small):
     found = file_jobs.align_cluster_numbers(spark, sf_small).toPandas()
     assert len(found) and not found.duplicated(["source_file", "run_name", "aligned_id"]).any()
