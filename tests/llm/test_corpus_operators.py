@@ -214,6 +214,20 @@ def test_planted_passages_are_found(spark):
     assert {r.doc_id for r in found} == planted and min(r.similarity for r in found) >= 0.8
 
 
+def test_passages_are_found_where_the_first_text_has_only_part_of_them(spark):
+    rng = random.Random(6)
+    line, rows = words(rng, 30), []
+    for i in range(40):
+        passage = words(rng, 50)
+        edited = [*passage[:25], f"e{i}", *passage[26:]]
+        for k, held in enumerate((passage[:49], passage, edited)):
+            rows.append((3 * i + k, " ".join(words(rng, 40) + held + words(rng, 40))))
+    rows += [(1000 + i, " ".join(words(rng, 60) + line + words(rng, 60))) for i in range(30)]  # alike in one short line only
+    found = compact_windows.find_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {tuple(sorted((r.doc_id, r.match_id))) for r in found}
+    assert pairs == {(3 * i + 1, 3 * i + 2) for i in range(40)} and min(r.similarity for r in found) >= 0.8
+
+
 def test_passage_with_words_inserted_in_either_text_is_alike():
     short = np.arange(80, dtype=np.uint64)  # the shingles of 84 words
     longer = np.r_[short[:38], np.arange(100, 114, dtype=np.uint64), short[42:]]  # and with 10 words inserted
