unknown_cluster_members: find unknown members first, then count them

Symptom: On larger tables the job shuffled every cluster-file member twice, and sorting took a growing share of its time.
Evidence: With 3.3 million members, all of them were counted and shuffled by cluster, then shuffled again for the join with the specimen lines. The join's sort normalized both vectors anew in every comparison, as its keys were whole arrays.
Fix: Join first, with each number of a vector as a key of its own, and count only the members that remain. Repeated members, negative zeros and vectors of another length give the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1157 -> 702 s, shuffle 1.78 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 570 -> 588 MB; at 6 GB of input CPU 5770 -> 2862 s, shuffle 10.82 -> 4.34 GB, spill 2.36 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 116 -> 48 s, peak JVM execution memory of a task 1711 -> 487 MB; with hot keys, at 1 GB of input CPU 1181 -> 734 s, shuffle 1.75 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 570 -> 588 MB.

@@ -100,6 +100,18 @@ def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(sq, F.lit(0.0), lambda s, x: s + x)
 
 
+def equal_vectors(a: Column, b: Column, dim: int) -> Column:
+    """Join condition: ``a`` holds the same numbers as ``b``, which has ``dim`` of them.
+
+    Each number is a join key of its own.  With whole arrays as keys, Spark
+    normalizes both arrays again in every comparison of the join's sort.
+    """
+    same = F.get(a, F.lit(0)) == F.get(b, F.lit(0))
+    for i in range(1, dim):
+        same = same & (F.get(a, F.lit(i)) == F.get(b, F.lit(i)))
+    return same & (F.size(a) == F.size(b))
+
+
 def centroid_literal(centroids: Centroids) -> Column:
     """The centroid list as a literal ``ARRAY<STRUCT<cluster_id, centroid>>``."""
     return F.array(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.functions.text import prepare_line
-from centrum.functions.vectors import md5_rank_key
+from centrum.functions.vectors import equal_vectors, md5_rank_key
 from centrum.operators import compare as cmp
 from centrum.operators import evaluate as ev
 from centrum.plans import kmeans as km
@@ -44,10 +44,13 @@ def unknown_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     A lookup by coordinates fails for these, so their cluster can't be scored.
     """
     lines = _all_cluster_lines(spark, data_dir)
-    keys = ["source_file", "run_name", "cluster_id", "features"]
-    listed = txt.read_clusters(lines, keep=("source_file",)).groupBy(*keys).agg(F.count("*").alias("members"))
-    known = _vectors(table(spark, data_dir, "specimen_lines"))
-    return listed.join(known, ["source_file", "features"], "left_anti").select(*keys, "members")
+    listed = txt.read_clusters(lines, keep=("source_file",)).alias("listed")
+    known = _vectors(table(spark, data_dir, "specimen_lines")).alias("known")
+    same = equal_vectors(F.col("listed.features"), F.col("known.features"), dim=4)
+    same = same & (F.col("listed.source_file") == F.col("known.source_file"))
+    # Counted after the join, so that only unknown members are shuffled once more.
+    unknown = listed.join(known, same, "left_anti")
+    return unknown.groupBy("source_file", "run_name", "cluster_id", "features").agg(F.count("*").alias("members"))
 
 
 def refit_agreement(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:

@@ -136,6 +136,32 @@ def test_unknown_members(spark, files):
     assert got == {("f/s1", 0, (7.0,) * 4, 1), ("g/r1", 0, (1.0,) * 4, 2), ("gone/r1", 1, (1.0,), 1)}
 
 
+def test_unknown_members_of_odd_vectors_and_their_plan(spark, tmp_path):
+    # Made-up lines: repeated lines and members, a negative zero, too few and too many numbers.
+    folder = str(tmp_path)
+    lines = [("f", n, "0,1,1,1,a") for n in (1, 1, 2)] + [(None, 3, "5,5,5,5,a"), ("f", 4, None)]
+    save(spark, folder, "specimen_lines", lines, "source_file STRING, line_no LONG, value STRING")
+    value = "(1.0#,-0.0,1,1,1#0.0,1,1,1#0,1,1#0,1,1,1,1#-0.0,2,2,2#0,2,2,2#NaN,1,1,1#NaN,1,1,1)"
+    runs = [("f", "f/r1", 1, value), ("f", "f/r1", 1, value), (None, "r2", 1, "(1#,5,5,5,5)"), ("f", "f/r3", 1, None)]
+    save(spark, folder, "cluster_lines", runs, "source_file STRING, run_name STRING, line_no INT, value STRING")
+    save(spark, folder, "seeded_cluster_lines", [], "source_file STRING, run_name STRING, line_no INT, value STRING")
+    found = file_jobs.unknown_cluster_members(spark, folder)
+    got = {(r.run_name, str(r.features), r.members) for r in found.collect()}
+    assert got == {
+        ("f/r1", "[0.0, 1.0, 1.0]", 2), ("f/r1", "[0.0, 1.0, 1.0, 1.0, 1.0]", 2), ("f/r1", "[0.0, 2.0, 2.0, 2.0]", 4),
+        ("f/r1", "[nan, 1.0, 1.0, 1.0]", 4), ("r2", "[5.0, 5.0, 5.0, 5.0]", 1),
+    }
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = file_jobs.unknown_cluster_members(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above, below = plan.split("SortMergeJoin")
+    assert "Aggregate" in above and "Aggregate" not in below
+    assert not [line for line in below.splitlines() if "Sort [" in line and "transform(" in line]
+
+
 def test_refit_agreement(spark, files):
     got = {r.run_name: r for r in file_jobs.refit_agreement(spark, files).collect()}
     assert (got["f/s1"].n, got["f/s1"].adjusted_rand_index, got["f/s1"].overlap) == (5, 1.0, 1.0)
