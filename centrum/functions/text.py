score_cluster_file: check a text line as a whole instead of field by field

Symptom: Scoring small cluster files took much CPU time, nearly all of it in reading text. A member that the specimen file lacks was left out in silence instead of failing the job.
Evidence: Spark ran several regular expressions per number, and repeated the whole parse for each check that it pushed down to the scan. The sorts of the label lookup normalized whole arrays in every comparison. The filter on empty labels let Spark turn the left join into an inner one, which dropped the check for unknown members.
Fix: One regular expression accepts an ordinary line, and only other lines are checked field by field. Vectors are sorted and joined by their numbers. The check for unknown members is part of the label, so no filter can bypass it. All readers of point, centroid and cluster lines share the cheaper parsing and return the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1396 -> 519 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 55 -> 13 s, peak JVM execution memory of a task 353 -> 353 MB; at 6 GB of input CPU 6621 -> 1676 s, shuffle 3.37 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 294 -> 38 s, peak JVM execution memory of a task 571 -> 605 MB; with hot keys, at 1 GB of input CPU 1202 -> 519 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, an
 # optional exponent; or NaN / Infinity with an optional sign on Infinity.
-NUMBER_PATTERN = r"^([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)$"
+NUMBER = r"(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]?Infinity)"
+NUMBER_PATTERN = rf"^{NUMBER}$"
+
+# Numbers joined by commas.  The possessive '*+' keeps long vectors off the matcher's stack.
+VECTOR_PATTERN = rf"^[ \t]*{NUMBER}[ \t]*(?:,[ \t]*{NUMBER}[ \t]*)*+\z"
 
 # One cluster line: '(' centroid '#,' members joined by '#' ')'.
 CLUSTER_LINE_PATTERN = r"^\((.*?)#,(.*)\)$"
@@ -28,7 +32,8 @@ def strip_ws(c: Column) -> Column:
 
 def prepare_line(value: Column) -> Column:
     """Remove one trailing carriage return, then all trailing commas."""
-    return F.regexp_replace(F.regexp_replace(value, r"\r\z", ""), r",+\z", "")
+    line = F.when(F.endswith(value, F.lit("\r")), F.left(value, F.length(value) - 1)).otherwise(value)
+    return F.rtrim(line, F.lit(","))
 
 
 def is_blank(c: Column) -> Column:
@@ -56,14 +61,26 @@ def all_numbers(fields: Column) -> Column:
 
 
 def parse_numbers(fields: Column) -> Column:
-    """``ARRAY<STRING>`` of number fields to ``ARRAY<DOUBLE>`` (caller checks them)."""
-    return F.transform(fields, lambda f: strip_ws(f).try_cast("double"))
+    """``ARRAY<STRING>`` of number fields to ``ARRAY<DOUBLE>`` (caller checks them).  The cast itself skips white space."""
+    return F.transform(fields, lambda f: f.try_cast("double"))
+
+
+def ordinary_vector(dim: int, others: int = 0) -> str:
+    """Pattern of most lines that hold ``dim`` finite numbers, followed by ``others`` fields of any text.
+
+    Its numbers are too short to overflow a double, so such a line needs no further check.
+    """
+    number = r"[ \t]*[+-]?\d{1,99}(?:\.\d{0,99})?(?:[eE][+-]?\d\d?)?[ \t]*"
+    return "^" + ",".join([number] * dim) + ",[^,]*" * others + r"\z"
 
 
 def parse_vector(text: Column) -> Column:
-    """Comma-separated numbers to ``ARRAY<DOUBLE>``; null if a field is not a number."""
+    """Comma-separated numbers to ``ARRAY<DOUBLE>``; null if a field is not a number.
+
+    Most texts are checked as a whole, and only the others field by field.
+    """
     fields = split_fields(text)
-    return F.when(all_numbers(fields), parse_numbers(fields))
+    return F.when(F.regexp_like(text, F.lit(VECTOR_PATTERN)) | all_numbers(fields), parse_numbers(fields))
 
 
 def format_double(x: Column) -> Column:

@@ -106,10 +106,10 @@ def equal_vectors(a: Column, b: Column, dim: int) -> Column:
     Each number is a join key of its own.  With whole arrays as keys, Spark
     normalizes both arrays again in every comparison of the join's sort.
     """
-    same = F.get(a, F.lit(0)) == F.get(b, F.lit(0))
+    same = F.when(F.size(a) == dim, F.get(a, F.lit(0))) == F.get(b, F.lit(0))
     for i in range(1, dim):
         same = same & (F.get(a, F.lit(i)) == F.get(b, F.lit(i)))
-    return same & (F.size(a) == F.size(b))
+    return same
 
 
 def centroid_literal(centroids: Centroids) -> Column:

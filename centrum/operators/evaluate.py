@@ -22,22 +22,31 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centrum.functions.vectors import equal_vectors
+
 
 def attach_labels(
-    members: DataFrame, truth: DataFrame, on: str | Sequence[str] = "point_id", fail_missing: bool = True
+    members: DataFrame, truth: DataFrame, on: str | Sequence[str] = "point_id", fail_missing: bool = True, dim: int | None = None
 ) -> DataFrame:
     """Add each member's true label, failing the job on a member truth lacks.
 
     ``truth`` holds ``on`` and ``label`` with ``on`` unique; the label may be
-    null.  The check is a filter, so it runs whichever columns are read.
+    null.  If all vectors of truth have ``dim`` numbers, giving it makes a
+    join on ``features`` cheaper.  The check is a filter, so it runs whichever
+    columns are read, and part of the label, so that a later filter on labels
+    can't drop unknown members first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    t = truth.select(*keys, "label", F.lit(True).alias("_known"))
-    joined = members.join(t, keys, "left")
+    m, t = members.alias("m"), truth.select(*keys, "label", F.lit(True).alias("_known")).alias("t")
+    pairs = [(k, F.col(f"m.{k}"), F.col(f"t.{k}")) for k in keys]
+    same = [equal_vectors(a, b, dim) if dim and k == "features" else a == b for k, a, b in pairs]
+    joined = m.join(t, same, "left").select("m.*", "t.label", "_known")
     if fail_missing:
         what = F.concat_ws(" ", *[F.col(k).cast("string") for k in keys])
-        unknown = F.raise_error(F.concat(F.lit("member has no truth row: "), what)).cast("boolean")
-        joined = joined.where(F.when(F.col("_known").isNull(), unknown).otherwise(True))
+        unknown = F.raise_error(F.concat(F.lit("member has no truth row: "), what))
+        missing = F.col("_known").isNull()
+        joined = joined.where(F.when(missing, unknown.cast("boolean")).otherwise(True))
+        joined = joined.withColumn("label", F.when(missing, unknown).otherwise(F.col("label")))
     return joined.drop("_known")
 
 

@@ -445,20 +445,22 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def _file_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file and vector: the label of its last clean line."""
     truth = txt.clean_truth(_lines(spark, data_dir))
-    return truth.groupBy("source_file", "features").agg(F.max_by("label", "line_no").alias("label"))
+    numbers = [F.col("features")[i].alias(f"x{i}") for i in range(4)]  # cheaper to sort by than whole arrays
+    last = truth.groupBy("source_file", *numbers).agg(F.max_by("label", "line_no").alias("label"))
+    return last.select("source_file", F.array("x0", "x1", "x2", "x3").alias("features"), "label")
 
 
 def attach_labels_by_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for cluster-file members by equal coordinates in their specimen file."""
     members = txt.read_clusters(table(spark, data_dir, "cluster_lines"), keep=("source_file",))
-    labeled = ev.attach_labels(members, _file_truth(spark, data_dir), on=["source_file", "features"])
+    labeled = ev.attach_labels(members, _file_truth(spark, data_dir), on=["source_file", "features"], dim=4)
     return labeled.select("run_name", "cluster_id", "features", "label")
 
 
 def score_cluster_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every cluster of every earlier run's cluster file against its specimen file."""
     members = txt.read_clusters(table(spark, data_dir, "cluster_lines"), keep=("source_file",))
-    labeled = ev.attach_labels(members, _file_truth(spark, data_dir), on=["source_file", "features"])
+    labeled = ev.attach_labels(members, _file_truth(spark, data_dir), on=["source_file", "features"], dim=4)
     counts = ev.contingency_counts(labeled, ["source_file", "run_name", "cluster_id"])
     truth = txt.clean_truth(_lines(spark, data_dir))
     supports = ev.label_sizes(truth, ["source_file"])

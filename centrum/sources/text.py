@@ -20,6 +20,7 @@ from centrum.functions.text import (
     CLUSTER_LINE_PATTERN,
     all_numbers,
     is_blank,
+    ordinary_vector,
     parse_numbers,
     parse_vector,
     prepare_line,
@@ -104,6 +105,8 @@ def point_line_status(lines: DataFrame, dim: int | None = 4, drop_last: int = 1)
     kept = F.slice(fields, 1, F.greatest(F.size(fields) - drop_last, F.lit(0))) if drop_last else fields
     prep = prep.withColumn("_fields", F.when(F.size(fields) > drop_last, kept).otherwise(F.array().cast("array<string>")))
     status = _number_status(F.col("_fields"), dim)
+    if dim is not None:
+        status = F.when(F.regexp_like("_line", F.lit(ordinary_vector(dim, drop_last))), F.lit("ok")).otherwise(status)
     out = prep.withColumn("status", status).withColumn(
         "features", F.when(F.col("status") == "ok", parse_numbers(F.col("_fields")))
     )
@@ -132,11 +135,13 @@ def read_points(lines: DataFrame, drop_last: int = 1) -> tuple[DataFrame, DataFr
     return points, quarantine
 
 
-def read_labeled_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_labeled_points(lines: DataFrame, dim: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Point lines as ground truth: vector plus the label after the last comma.
 
     The label is kept exactly as written.  A line with no comma, or with a
-    field before the label that is not a number, is quarantined.
+    field before the label that is not a number, is quarantined.  With
+    ``dim``, points are only the lines with exactly that many finite numbers;
+    other vectors are in neither result.
     """
     prep = _prepared(lines)
     line = F.col("_line")
@@ -147,7 +152,12 @@ def read_labeled_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     ok = F.col("_fields").isNotNull() & all_numbers(F.col("_fields"))
     base = [c for c in lines.columns if c != "value"]
-    points = prep.where(ok).select(*base, parse_numbers(F.col("_fields")).alias("features"), "label")
+    numbers = parse_numbers(F.col("_fields"))
+    kept = ok
+    if dim is not None:
+        finite = F.forall(numbers, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(INF)))
+        kept = F.regexp_like(line, F.lit(ordinary_vector(dim, others=1))) | (ok & (F.size("_fields") == dim) & finite)
+    points = prep.where(kept).select(*base, numbers.alias("features"), "label")
     quarantine = prep.where(~ok).select(
         *base, F.when(has_comma, F.lit("not_a_number")).otherwise(F.lit("no_label")).alias("reason")
     )
@@ -156,9 +166,7 @@ def read_labeled_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def clean_truth(lines: DataFrame, dim: int = 4) -> DataFrame:
     """Labelled lines whose vector is exactly ``dim`` finite numbers."""
-    pts, _ = read_labeled_points(lines)
-    finite = F.forall(F.col("features"), lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(INF)))
-    return pts.where((F.size("features") == dim) & finite)
+    return read_labeled_points(lines, dim)[0]
 
 
 def read_centroids(lines: DataFrame, file_col: str = "start_set", order_col: str = "line_no") -> DataFrame:
@@ -207,7 +215,7 @@ def read_clusters(lines: DataFrame, run_col: str = "run_name", keep: tuple[str,
         *keep,
         "cluster_id",
         F.when(F.col("centroid").isNull(), bad).otherwise(F.col("centroid")).alias("centroid"),
-        F.when(vec.isNull(), bad).otherwise(vec).alias("features"),
+        F.coalesce(vec, bad).alias("features"),
     )
     return out
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from centrum.functions.text import format_vector
+from centrum.functions.text import format_vector, parse_vector
 from centrum.plans import table_jobs
 from centrum.sources import sinks
 from centrum.sources import text as txt
@@ -65,6 +65,38 @@ def test_line_status_reasons(spark):
     assert st == {0: "ok", 1: "wrong_count", 2: "not_a_number", 3: "not_finite", 4: "wrong_count"}
 
 
+def test_odd_numbers_are_read_alike_by_all_readers(spark):
+    # Made-up fields: those that a cast would take but that are no decimal numbers, white space of all kinds, and overflow.
+    good = {"5": 5.0, " +5.": 5.0, "-.5e1\t": -5.0, "\x0b5 ": 5.0, "5\n": 5.0, "-0": -0.0, "9" * 120: float("9" * 120), "1e-400": 0.0}
+    infinite = ["1e400", "9" * 400, "NaN", " -Infinity"]
+    bad = ["5d", "0x1p3", "inf", "nan", "5 1", "", " ", "e5", ".", "\x005", "5\u00a0", "1e", "--1"]
+    values = [f"{x},1,2,3,a" for x in [*good, *infinite, *bad]]
+    df = lines(spark, values + [None, "", ",,,", "\r", "1,2,3,4", "1,2,3,4,", "1,2,3,4,5,a", "1,2,3,4,a,\r", "1,2,3,4,a\r,", "1,2,3,4,a\r\r"])
+    st = {r.line_id: r for r in txt.point_line_status(df).collect()}
+    n, m = len(good), len(good) + len(infinite)
+    assert [st[i].features for i in range(n)] == [[x, 1.0, 2.0, 3.0] for x in good.values()]
+    assert [st[i].status for i in range(n, len(values))] == ["not_finite"] * len(infinite) + ["not_a_number"] * len(bad)
+    odd = {i - len(values): r.status for i, r in st.items() if i >= len(values)}
+    assert odd == {4: "wrong_count", 5: "wrong_count", 6: "wrong_count", 7: "ok", 8: "ok", 9: "ok"}
+
+    truth = {r.line_id: (r.features, r.label) for r in txt.clean_truth(df).collect()}
+    one_line = [i for i, x in enumerate(good) if "\n" not in x]
+    assert {i for i in truth if i < len(values)} == set(one_line)
+    assert all(truth[i] == (st[i].features, "a") for i in one_line)
+    assert [truth[len(values) + i][1] for i in (7, 8, 9)] == ["a", "a\r", "a\r"]
+    points, rest = txt.read_labeled_points(df)
+    assert {r.line_id for r in points.collect() if r.line_id < len(values)} == {*one_line, *range(n, m)}
+    assert rest.count() == len(bad) + 1
+
+    texts = spark.createDataFrame([(x,) for x in [*good, *infinite, *bad, None]], "x STRING")
+    got = [r[0] for r in texts.select(parse_vector(F.concat("x", F.lit(",1")))).collect()]
+    assert got[:n] == [[x, 1.0] for x in good.values()]
+    assert str(got[n:m]) == "[[inf, 1.0], [inf, 1.0], [nan, 1.0], [-inf, 1.0]]"
+    assert got[m:] == [None] * (len(bad) + 1)
+    long = F.concat(F.repeat(F.lit("1,"), 50_000), F.lit("1"))
+    assert spark.range(1).select(F.size(parse_vector(long))).first()[0] == 50_001
+
+
 def test_read_centroids_numbers_lines_in_order(spark):
     df = spark.createDataFrame(
         [(1, "s", 1, "5,3.40,1.5,0.2"), (2, "s", 2, " 5.9 ,2.8,4.3,1.3"), (3, "s", 3, "6.6,3.0,5.5,2.0,"), (4, "s", 4, "")],

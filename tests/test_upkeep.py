@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from centrum.plans import file_jobs, upkeep_jobs
+from centrum.plans import file_jobs, table_jobs, upkeep_jobs
 from tests import lloyd_numpy as ref
 
 START = datetime(2026, 1, 30, 12, tzinfo=timezone.utc)
@@ -162,6 +162,23 @@ def test_unknown_members_of_odd_vectors_and_their_plan(spark, tmp_path):
     assert not [line for line in below.splitlines() if "Sort [" in line and "transform(" in line]
 
 
+def test_scoring_fails_on_unknown_members_and_sorts_by_numbers(spark, tmp_path):
+    # Made-up lines: a vector with two labels, of which the last counts, and a negative zero.
+    lines = [("f", 1, "0,1,1,1,a"), ("f", 3, "-0.0,1,1,1,b"), ("f", 2, "0,1,1,1,c"), ("f", 4, "2,2,2,2,a"), ("f", 5, "1,1,1,1,1,a")]
+    value = "(1.0#,0,1,1,1#-0,1,1,1#2,2,2,2{})"
+    for name, more in (("known", ""), ("unknown", "#3,3,3,3"), ("longer", "#2,2,2,2,2")):
+        folder = str(tmp_path / name)
+        save(spark, folder, "specimen_lines", [(i, *x) for i, x in enumerate(lines)], "line_id LONG, source_file STRING, line_no LONG, value STRING")
+        save(spark, folder, "cluster_lines", [("f", "f/r1", 1, value.format(more))], "source_file STRING, run_name STRING, line_no INT, value STRING")
+    (row,) = table_jobs.score_cluster_file(spark, str(tmp_path / "known")).collect()
+    assert (row.label, row.size, row.precision, row.recall) == ("b", 3, 2 / 3, 2.0)
+    for name in ("unknown", "longer"):
+        with pytest.raises(Exception, match="member has no truth row"):
+            table_jobs.score_cluster_file(spark, str(tmp_path / name)).collect()
+    plan = table_jobs.score_cluster_file(spark, str(tmp_path / "known"))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Sort [" in line and "transform(" in line]
+
+
 def test_refit_agreement(spark, files):
     got = {r.run_name: r for r in file_jobs.refit_agreement(spark, files).collect()}
     assert (got["f/s1"].n, got["f/s1"].adjusted_rand_index, got["f/s1"].overlap) == (5, 1.0, 1.0)
